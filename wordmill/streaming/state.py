@@ -1,0 +1,52 @@
+"""Stateful operators written with ``applyInPandasWithState``.
+
+``flag_first_copies`` marks, for every feed row, whether it is the first
+row of its message.  Spark's own ``dropDuplicates`` keeps whichever copy a
+micro-batch happens to see first, but a message's copies can differ (a
+redelivery may carry another line) and the first copy is defined by
+``(arrival_time, batch_id, line)``.  Per key and micro-batch the function
+receives all of the key's rows together, so it can pick the right one; the
+state remembers that the key has been seen, so later copies are never
+flagged.  Because the feed is consumed in arrival order, the first copy is
+always in the earliest micro-batch that holds the key.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+FLAGGED_SCHEMA = ("source STRING, seq BIGINT, batch_id BIGINT, event_time TIMESTAMP, "
+                  "arrival_time TIMESTAMP, line STRING, is_first BOOLEAN")
+SEEN_SCHEMA = "seen BOOLEAN"
+
+_ORDER = ["arrival_time", "batch_id", "_line_null", "line", "event_time"]
+
+
+def _flag(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState, keep_all: bool) -> Iterator[pd.DataFrame]:
+    rows = pd.concat(list(batches), ignore_index=True)
+    rows["is_first"] = False
+    if not state.exists:
+        rows["_line_null"] = rows["line"].isna()
+        first = rows.sort_values(_ORDER, na_position="last", kind="stable").index[0]
+        rows.loc[first, "is_first"] = True
+        rows = rows.drop(columns="_line_null")
+        state.update((True,))
+    if not keep_all:
+        rows = rows[rows["is_first"]]
+    yield rows[["source", "seq", "batch_id", "event_time", "arrival_time", "line", "is_first"]]
+
+
+def flag_first_copies(feed: DataFrame, keep_all: bool = True) -> DataFrame:
+    """Feed rows plus ``is_first``; with ``keep_all=False`` only first rows.
+
+    Output mode is append, so Spark allows an aggregation downstream.
+    """
+    def fn(key, batches, state):
+        return _flag(key, batches, state, keep_all)
+
+    return feed.groupBy("source", "seq").applyInPandasWithState(
+        fn, FLAGGED_SCHEMA, SEEN_SCHEMA, "append", GroupStateTimeout.NoTimeout)
