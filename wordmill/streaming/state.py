@@ -23,21 +23,33 @@ FLAGGED_SCHEMA = ("source STRING, seq BIGINT, batch_id BIGINT, event_time TIMEST
                   "arrival_time TIMESTAMP, line STRING, is_first BOOLEAN")
 SEEN_SCHEMA = "seen BOOLEAN"
 
-_ORDER = ["arrival_time", "batch_id", "_line_null", "line", "event_time"]
+# Same order as the batch message table: line nulls last, then (for copies
+# tied on everything else) event_time nulls first, as a struct comparison does.
+_ORDER = ["arrival_time", "batch_id", "_line_null", "line", "_event_known", "event_time"]
+_OUTPUT = ["source", "seq", "batch_id", "event_time", "arrival_time", "line", "is_first"]
 
 
 def _flag(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState, keep_all: bool) -> Iterator[pd.DataFrame]:
-    rows = pd.concat(list(batches), ignore_index=True)
+    parts = list(batches)
+    rows = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
+    seen = state.exists
+    if not seen:
+        state.update((True,))
+    if len(rows) == 1:
+        # Most messages arrive once: no sorting needed.
+        if seen and not keep_all:
+            return
+        yield rows.assign(is_first=not seen)[_OUTPUT]
+        return
+    rows = rows.reset_index(drop=True)
     rows["is_first"] = False
-    if not state.exists:
-        rows["_line_null"] = rows["line"].isna()
-        first = rows.sort_values(_ORDER, na_position="last", kind="stable").index[0]
+    if not seen:
+        order = rows.assign(_line_null=rows["line"].isna(), _event_known=rows["event_time"].notna())
+        first = order.sort_values(_ORDER, na_position="last", kind="stable").index[0]
         rows.loc[first, "is_first"] = True
-        rows = rows.drop(columns="_line_null")
-        state.update((True,))
     if not keep_all:
         rows = rows[rows["is_first"]]
-    yield rows[["source", "seq", "batch_id", "event_time", "arrival_time", "line", "is_first"]]
+    yield rows[_OUTPUT]
 
 
 def flag_first_copies(feed: DataFrame, keep_all: bool = True) -> DataFrame:
