@@ -13,7 +13,10 @@ from wordmill.sources.tables import read_table
 
 FRACTION = 0.1
 SEED = 42
-FINISHED = F.col("o_orderstatus") == "F"
+
+
+def _finished():
+    return F.col("o_orderstatus") == "F"
 
 
 def _orders(spark: SparkSession, folder: str) -> DataFrame:
@@ -32,19 +35,19 @@ def sample_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def estimate_fraction(spark: SparkSession, folder: str) -> DataFrame:
     """Share of finished orders in the 10% sample, with its standard error."""
-    return E.estimate_fraction(sample_rows(spark, folder), FINISHED)
+    return E.estimate_fraction(sample_rows(spark, folder), _finished())
 
 
 def estimate_fraction_by_group(spark: SparkSession, folder: str) -> DataFrame:
     """Share of finished orders per priority, from the 10% sample."""
-    return E.estimate_fraction(sample_rows(spark, folder), FINISHED, by=["o_orderpriority"])
+    return E.estimate_fraction(sample_rows(spark, folder), _finished(), by=["o_orderpriority"])
 
 
 def stratified_fraction_estimate(spark: SparkSession, folder: str) -> DataFrame:
     """Count and share of finished orders, stratified by priority."""
     orders = _orders(spark, folder)
     sampled = uniform(F.col("o_orderkey"), S.SAMPLE_DRAW, SEED) < F.lit(FRACTION)
-    return E.stratified_estimate(orders, "o_orderpriority", FINISHED, sampled)
+    return E.stratified_estimate(orders, "o_orderpriority", _finished(), sampled)
 
 
 def fixed_size_sample(spark: SparkSession, folder: str, k: int = 100) -> DataFrame:
@@ -56,7 +59,7 @@ def sample_size_by_fraction(spark: SparkSession, folder: str) -> DataFrame:
     """Nested samples at several fractions: size and share of finished orders."""
     fractions = [0.001, 0.01, 0.05, 0.1, 0.5, 1.0]
     orders = _orders(spark, folder).where(F.col("o_orderkey").isNotNull())
-    return E.estimates_by_fraction(orders, "o_orderkey", FINISHED, fractions, SEED)
+    return E.estimates_by_fraction(orders, "o_orderkey", _finished(), fractions, SEED)
 
 
 def lineitem_cluster_sample(spark: SparkSession, folder: str) -> DataFrame:
