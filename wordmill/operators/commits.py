@@ -34,10 +34,16 @@ def read_part(spark: SparkSession, root: str, version: int, part: str) -> DataFr
     return spark.read.parquet(f"{root.rstrip('/')}/v{version}/{part}")
 
 
-def commit(spark: SparkSession, root: str, parts: dict[str, DataFrame], label: str | None = None) -> int:
-    """Write ``parts`` as the next version and log it; returns the version."""
-    previous = last_commit(spark, root)
-    version = 0 if previous is None else previous[0] + 1
+def commit(spark: SparkSession, root: str, parts: dict[str, DataFrame], label: str | None = None,
+           version: int | None = None) -> int:
+    """Write ``parts`` as the next version and log it; returns the version.
+
+    A caller that already knows the last committed version may pass the next
+    one as ``version`` to skip reading the log.
+    """
+    if version is None:
+        previous = last_commit(spark, root)
+        version = 0 if previous is None else previous[0] + 1
     for name, frame in parts.items():
         frame.write.mode("overwrite").parquet(f"{root.rstrip('/')}/v{version}/{name}")
     entry = spark.createDataFrame([(version, label)], COMMIT_SCHEMA)

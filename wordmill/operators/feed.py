@@ -30,16 +30,21 @@ def message_order() -> list[Column]:
             F.col("event_time")]
 
 
-def messages(feed: DataFrame) -> DataFrame:
-    """One row per message: its first row, unchanged, plus ``copies``.
-
-    A single aggregation keyed on ``(source, seq)``; exact repeats are merged
-    before the shuffle.  The key is fine-grained, so a hot source does not
-    skew it.
+def messages(feed: DataFrame, last_batch: bool = False) -> DataFrame:
+    """One row per message: its first row, unchanged, plus ``copies``
+    (and ``last_batch``, the latest batch holding a copy, when asked).
+
+    A single aggregation keyed on ``(source, seq)``; copies are merged before
+    the shuffle, so even a message repeated very many times costs one row per
+    task.  On a stream this is a stateful aggregation whose state is the
+    message table itself.
     """
-    return first_struct(feed, MESSAGE_KEY, message_order(),
-                        payload=["batch_id", "event_time", "arrival_time", "line"],
-                        extra=[F.count(F.lit(1)).alias("copies")]).select(*FEED_COLUMNS, "copies")
+    extra = [F.count(F.lit(1)).alias("copies")]
+    if last_batch:
+        extra.append(F.max("batch_id").alias("last_batch"))
+    table = first_struct(feed, MESSAGE_KEY, message_order(),
+                         payload=["batch_id", "event_time", "arrival_time", "line"], extra=extra)
+    return table.select(*FEED_COLUMNS, "copies", *(["last_batch"] if last_batch else []))
 
 
 def message_key_text(source: Column | None = None, seq: Column | None = None) -> Column:
@@ -61,14 +66,23 @@ def utc_day(ts: Column) -> Column:
 
 def batch_watermarks(feed: DataFrame, delay_micros: int = WATERMARK_DELAY_MICROS) -> DataFrame:
     """``(batch_id, watermark_micros)``: per arrival batch, the greatest event
-    time of all earlier batches minus the delay (null for the first batch).
+    time of all earlier batches minus the delay (null for the first batch)."""
+    return watermarks_from_maxima(batch_event_maxima(feed), delay_micros)
+
+
+def batch_event_maxima(feed: DataFrame) -> DataFrame:
+    """``(batch_id, max_event)``: greatest event time (Unix microseconds) per batch."""
+    return feed.groupBy("batch_id").agg(F.max(F.unix_micros("event_time")).alias("max_event"))
+
+
+def watermarks_from_maxima(maxima: DataFrame, delay_micros: int = WATERMARK_DELAY_MICROS) -> DataFrame:
+    """Running maximum of earlier batches' event times, minus the delay.
 
-    The running maximum is a window over one row per batch.  Batches are time
-    buckets, so this table grows with the span of the feed, not its volume.
+    The window runs over one row per batch.  Batches are time buckets, so this
+    table grows with the span of the feed, not its volume.
     """
-    per_batch = feed.groupBy("batch_id").agg(F.max(F.unix_micros("event_time")).alias("_max"))
     earlier = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
-    return per_batch.select("batch_id", (F.max("_max").over(earlier) - F.lit(delay_micros)).alias("watermark_micros"))
+    return maxima.select("batch_id", (F.max("max_event").over(earlier) - F.lit(delay_micros)).alias("watermark_micros"))
 
 
 def in_time(rows: DataFrame, watermarks: DataFrame, window_micros: int) -> DataFrame:

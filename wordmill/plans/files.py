@@ -174,6 +174,7 @@ def incremental_file_word_merge(spark: SparkSession, folder: str, table_root: st
     days = sorted(r["_day"].isoformat() for r in listing.select("_day").distinct().collect())
     previous = last_commit(spark, root)
     current = words = None
+    version = 0 if previous is None else previous[0] + 1
     if previous is not None:
         current = read_part(spark, root, previous[0], "current")
         words = read_part(spark, root, previous[0], "words")
@@ -181,9 +182,10 @@ def incremental_file_word_merge(spark: SparkSession, folder: str, table_root: st
     for day in days:
         batch = listing.where(F.col("_day") == F.lit(day).cast("date")).drop("_day")
         current, words = merge_path_words(current, words, batch)
-        version = commit(spark, root, {"current": current, "words": words}, label=day)
+        commit(spark, root, {"current": current, "words": words}, label=day, version=version)
         current = read_part(spark, root, version, "current")
         words = read_part(spark, root, version, "words")
+        version += 1
     if words is None:
         return spark.createDataFrame([], "path STRING, word STRING, n BIGINT, file_id BIGINT")
     return words

@@ -9,6 +9,8 @@ available and stops, which is how a scheduled job or a backfill runs; pass
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -17,9 +19,8 @@ from pyspark.sql.utils import AnalysisException
 from wordmill.functions.tokens import is_blank, tokens
 from wordmill.operators import feed as FD
 from wordmill.operators import words as W
-from wordmill.plans.feed import TEN_MINUTES, quarantined, sampled_feed
+from wordmill.plans.feed import TEN_MINUTES, quarantined, sampled_feed, source_health
 from wordmill.streaming.sinks import changelog, epoch_path, read_changelog, read_epochs
-from wordmill.streaming.state import flag_first_copies
 
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -34,69 +35,100 @@ def _start(df: DataFrame, checkpoint: str, mode: str, trigger: dict | None, fore
     return writer.format("parquet").start(path)
 
 
-def run_until_caught_up(query: StreamingQuery) -> None:
-    """Block until an available-now query has processed all input."""
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
+def run_until_caught_up(queries: StreamingQuery | list[StreamingQuery]) -> None:
+    """Block until available-now queries have processed all input."""
+    for query in queries if isinstance(queries, list) else [queries]:
+        query.awaitTermination()
+        if query.exception() is not None:
+            raise query.exception()
 
 
-# ---- running counts ------------------------------------------------------------
+# ---- the message ledger ---------------------------------------------------------
 
-def start_word_count(feed: DataFrame, out: str, checkpoint: str, by: tuple[str, ...] = (),
-                     trigger: dict | None = AVAILABLE_NOW) -> StreamingQuery:
-    """Running ``(*by, word, n)`` over first copies, kept current per epoch."""
-    firsts = flag_first_copies(feed, keep_all=False)
-    counts = W.word_count(firsts, "line", by=list(by))
-    return _start(counts, checkpoint, "update", trigger, foreach=changelog(out))
+def _prior_high(spark: SparkSession, progress: str, epoch_id: int) -> int | None:
+    """Highest batch processed by the epochs before ``epoch_id``."""
+    try:
+        done = spark.read.schema("high BIGINT, epoch BIGINT").parquet(progress)
+    except AnalysisException:
+        return None
+    return done.where(F.col("epoch") < epoch_id).agg(F.max("high")).first()[0]
 
 
-def read_word_count(spark: SparkSession, out: str, by: tuple[str, ...] = ()) -> DataFrame:
-    schema = ", ".join([f"{c} STRING" for c in by] + ["word STRING", "n BIGINT"])
-    return read_changelog(spark, out, [*by, "word"], schema).select(*by, "word", "n")
+def start_message_ledger(feed: DataFrame, out: str, checkpoint: str,
+                         derived: dict[str, Callable[[DataFrame], DataFrame]] | None = None,
+                         trigger: dict | None = AVAILABLE_NOW) -> StreamingQuery:
+    """Keep the message table (first copy plus ``copies``) current.
+
+    A stateful aggregation keyed on ``(source, seq)`` picks the first copy
+    exactly, whatever the batching, and emits every message touched in an
+    epoch.  Each epoch writes those rows to ``out/messages`` (a changelog) and
+    finds the messages that are new: since the feed is read in arrival order,
+    a message is new exactly when its first copy lies in a batch after the
+    highest batch of earlier epochs.  Each ``derived`` function turns the new
+    messages into this epoch's partial result, written to ``out/<name>``.
+    Outputs are overwritten per epoch and the progress record is written last,
+    so a replayed epoch produces the same files.
+    """
+    derived = derived or {}
 
+    def write(updates: DataFrame, epoch_id: int) -> None:
+        spark = updates.sparkSession
+        prior = _prior_high(spark, f"{out}/progress", epoch_id)
+        target = epoch_path(f"{out}/messages", epoch_id)
+        updates.write.mode("overwrite").parquet(target)
+        touched = spark.read.parquet(target)
+        new = touched if prior is None else touched.where(F.col("batch_id") > F.lit(prior))
+        for name, fn in derived.items():
+            fn(new.drop("last_batch")).write.mode("overwrite").parquet(epoch_path(f"{out}/{name}", epoch_id))
+        high = touched.agg(F.max("last_batch")).first()[0]
+        known = [v for v in (prior, high) if v is not None]
+        spark.createDataFrame([(max(known) if known else None,)], "high BIGINT").write.mode(
+            "overwrite").parquet(epoch_path(f"{out}/progress", epoch_id))
 
-def start_dedup(feed: DataFrame, out: str, checkpoint: str,
-                trigger: dict | None = AVAILABLE_NOW) -> StreamingQuery:
-    """One row per message (first copy plus ``copies``), appended per epoch
-    for new messages and re-emitted when more copies arrive."""
-    return _start(FD.messages(feed), checkpoint, "update", trigger, foreach=changelog(out))
+    return _start(FD.messages(feed, last_batch=True), checkpoint, "update", trigger, foreach=write)
 
 
 DEDUP_SCHEMA = ("source STRING, seq BIGINT, batch_id BIGINT, event_time TIMESTAMP, "
                 "arrival_time TIMESTAMP, line STRING, copies BIGINT")
 
 
+def start_dedup(feed: DataFrame, out: str, checkpoint: str,
+                trigger: dict | None = AVAILABLE_NOW) -> StreamingQuery:
+    """One row per message, appended per epoch for new messages and
+    re-emitted when more copies arrive."""
+    return start_message_ledger(feed, out, checkpoint, trigger=trigger)
+
+
 def read_dedup(spark: SparkSession, out: str) -> DataFrame:
-    return read_changelog(spark, out, FD.MESSAGE_KEY, DEDUP_SCHEMA).select(*FD.FEED_COLUMNS, "copies")
+    return read_changelog(spark, f"{out}/messages", FD.MESSAGE_KEY, DEDUP_SCHEMA).select(*FD.FEED_COLUMNS, "copies")
+
+
+# ---- running counts ------------------------------------------------------------
+
+def start_word_count(feed: DataFrame, out: str, checkpoint: str, by: tuple[str, ...] = (),
+                     trigger: dict | None = AVAILABLE_NOW) -> StreamingQuery:
+    """Running ``(*by, word, n)`` over messages, each counted once: every
+    epoch adds the counts of its new messages."""
+    def counts(new: DataFrame) -> DataFrame:
+        return W.word_count(new, "line", by=list(by))
+    return start_message_ledger(feed, out, checkpoint, derived={"counts": counts}, trigger=trigger)
+
+
+def read_word_count(spark: SparkSession, out: str, by: tuple[str, ...] = ()) -> DataFrame:
+    schema = ", ".join([f"{c} STRING" for c in by] + ["word STRING", "n BIGINT"])
+    parts = read_epochs(spark, f"{out}/counts", schema)
+    return parts.groupBy(*by, "word").agg(F.sum("n").cast("long").alias("n"))
 
 
 def start_source_health(feed: DataFrame, out: str, checkpoint: str,
                         trigger: dict | None = AVAILABLE_NOW) -> StreamingQuery:
-    """Per-source rows, messages, repeats, blank/null lines, tokens, lateness."""
-    flagged = flag_first_copies(feed, keep_all=True)
-    first = F.col("is_first")
-    line = F.col("line")
-    late = FD.delay_micros() > F.lit(3600 * 1_000_000)
-    health = flagged.groupBy("source").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count(F.when(first, F.lit(1))).alias("messages"),
-        F.count(F.when(first & line.isNull(), F.lit(1))).alias("null_lines"),
-        F.count(F.when(first & line.isNotNull() & is_blank(line), F.lit(1))).alias("blank_lines"),
-        F.sum(F.when(first, F.coalesce(F.size(tokens(line)), F.lit(0))).otherwise(F.lit(0))).alias("tokens"),
-        F.count(F.when(first & late, F.lit(1))).alias("late"),
-        F.min(F.when(first, F.col("event_time"))).alias("first_event"),
-        F.max(F.when(first, F.col("event_time"))).alias("last_event"))
-    return _start(health, checkpoint, "update", trigger, foreach=changelog(out))
+    """Keep the message table current; per-source health is read from it."""
+    return start_message_ledger(feed, out, checkpoint, trigger=trigger)
 
 
 def read_source_health(spark: SparkSession, out: str) -> DataFrame:
-    schema = ("source STRING, rows BIGINT, messages BIGINT, null_lines BIGINT, blank_lines BIGINT, "
-              "tokens BIGINT, late BIGINT, first_event TIMESTAMP, last_event TIMESTAMP")
-    t = read_changelog(spark, out, ["source"], schema)
-    return t.select("source", "rows", "messages", (F.col("rows") - F.col("messages")).alias("repeats"),
-                    "null_lines", "blank_lines", F.col("tokens").cast("long"), "late",
-                    "first_event", "last_event")
+    """Per-source rows, messages, repeats, blank/null lines, tokens, lateness."""
+    return source_health(read_dedup(spark, out))
 
 
 def start_distinct_words(feed: DataFrame, out: str, checkpoint: str, rsd: float = 0.01,
@@ -171,94 +203,54 @@ def read_vocabulary(spark: SparkSession, out: str) -> DataFrame:
 
 # ---- event-time windows ------------------------------------------------------------
 
-def _prior_max_event(spark: SparkSession, progress: str, epoch_id: int) -> int | None:
-    try:
-        done = spark.read.schema("max_event BIGINT, epoch BIGINT").parquet(progress)
-    except AnalysisException:
-        return None
-    return done.where(F.col("epoch") < epoch_id).agg(F.max("max_event")).first()[0]
+def start_batch_stats(feed: DataFrame, out: str, checkpoint: str,
+                      trigger: dict | None = AVAILABLE_NOW) -> StreamingQuery:
+    """Rows and greatest event time per arrival batch (over every row)."""
+    stats = feed.groupBy("batch_id").agg(F.count(F.lit(1)).alias("rows"),
+                                         F.max(F.unix_micros("event_time")).alias("max_event"))
+    return _start(stats, checkpoint, "update", trigger, foreach=changelog(out))
 
 
-def _window_epoch(out: str, aggregate) -> callable:
-    """``foreachBatch`` step for watermark-closed windows.
+def start_windows(feed: DataFrame, out: str, checkpoint: str,
+                  trigger: dict | None = AVAILABLE_NOW) -> list[StreamingQuery]:
+    """The message ledger and the per-batch event-time maxima.
 
-    The watermark of arrival batch ``b`` is the greatest event time of all
-    earlier batches minus one hour.  Batches before this micro-batch are
-    summarised by one number (recorded per epoch under ``progress``); batches
-    inside it by a running maximum over one row per batch, so a micro-batch
-    may cover any number of arrival batches.  Kept first copies are counted
-    per window and written as this epoch's partial counts.
+    Together they determine every batch's watermark (greatest event time of
+    earlier batches minus one hour) and which first copies fall in windows
+    that were still open, so window counts are read from them exactly.
     """
-    def write(batch: DataFrame, epoch_id: int) -> None:
-        spark = batch.sparkSession
-        batch.persist()
-        try:
-            prior = _prior_max_event(spark, f"{out}/progress", epoch_id)
-            per_batch = batch.groupBy("batch_id").agg(F.max(F.unix_micros("event_time")).alias("_max"))
-            earlier = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
-            running = F.max("_max").over(earlier)
-            if prior is not None:
-                running = F.greatest(running, F.lit(prior))
-            marks = per_batch.select("batch_id", (running - F.lit(FD.WATERMARK_DELAY_MICROS)).alias("watermark_micros"))
-            kept = FD.in_time(batch.where("is_first"), marks, TEN_MINUTES)
-            aggregate(kept).write.mode("overwrite").parquet(epoch_path(f"{out}/partials", epoch_id))
-            latest = per_batch.agg(F.max("_max")).first()[0]
-            known = [v for v in (prior, latest) if v is not None]
-            best = max(known) if known else None
-            spark.createDataFrame([(best,)], "max_event BIGINT").write.mode("overwrite").parquet(
-                epoch_path(f"{out}/progress", epoch_id))
-        finally:
-            batch.unpersist()
-    return write
+    return [start_message_ledger(feed, f"{out}/ledger", f"{checkpoint}/ledger", trigger=trigger),
+            start_batch_stats(feed, f"{out}/batches", f"{checkpoint}/batches", trigger=trigger)]
 
 
-def _window_words(kept: DataFrame) -> DataFrame:
-    exploded = kept.select("window_start", "window_end", F.explode(tokens(F.col("line"))).alias("word"))
-    return exploded.groupBy("window_start", "window_end", "word").agg(F.count(F.lit(1)).alias("n"))
-
-
-def _window_lines(kept: DataFrame) -> DataFrame:
-    return kept.groupBy("source", "window_start", "window_end").agg(
-        F.count(F.lit(1)).alias("messages"),
-        F.count(F.when(is_blank(F.col("line")), F.lit(1))).alias("blank"))
+def _kept_in_windows(spark: SparkSession, out: str) -> DataFrame:
+    maxima = read_changelog(spark, f"{out}/batches", ["batch_id"], "batch_id BIGINT, rows BIGINT, max_event BIGINT")
+    return FD.in_time(read_dedup(spark, f"{out}/ledger"), FD.watermarks_from_maxima(maxima), TEN_MINUTES)
 
 
-def start_windowed_word_count(feed: DataFrame, out: str, checkpoint: str,
-                              trigger: dict | None = AVAILABLE_NOW) -> StreamingQuery:
-    flagged = flag_first_copies(feed, keep_all=True)
-    return _start(flagged, checkpoint, "append", trigger, foreach=_window_epoch(out, _window_words))
-
-
-def start_windowed_line_counts(feed: DataFrame, out: str, checkpoint: str,
-                               trigger: dict | None = AVAILABLE_NOW) -> StreamingQuery:
-    flagged = flag_first_copies(feed, keep_all=True)
-    return _start(flagged, checkpoint, "append", trigger, foreach=_window_epoch(out, _window_lines))
-
-
-def _watermark(spark: SparkSession, out: str):
-    done = read_epochs(spark, f"{out}/progress", "max_event BIGINT")
-    latest = done.agg(F.max("max_event")).first()[0]
-    return None if latest is None else latest - FD.WATERMARK_DELAY_MICROS
+def _closed(spark: SparkSession, out: str, table: DataFrame) -> DataFrame:
+    """Windows the watermark has passed: they can no longer change."""
+    maxima = read_changelog(spark, f"{out}/batches", ["batch_id"], "batch_id BIGINT, rows BIGINT, max_event BIGINT")
+    latest = maxima.agg(F.max("max_event")).first()[0]
+    if latest is None:
+        return table.limit(0)
+    return table.where(F.unix_micros("window_end") <= F.lit(latest - FD.WATERMARK_DELAY_MICROS))
 
 
 def read_windowed_word_count(spark: SparkSession, out: str, closed_only: bool = False) -> DataFrame:
-    parts = read_epochs(spark, f"{out}/partials",
-                        "window_start TIMESTAMP, window_end TIMESTAMP, word STRING, n BIGINT")
-    total = parts.groupBy("window_start", "window_end", "word").agg(F.sum("n").cast("long").alias("n"))
+    kept = _kept_in_windows(spark, out)
+    exploded = kept.select("window_start", "window_end", F.explode(tokens(F.col("line"))).alias("word"))
+    total = exploded.groupBy("window_start", "window_end", "word").agg(F.count(F.lit(1)).alias("n"))
     return _closed(spark, out, total) if closed_only else total
 
 
 def read_windowed_line_counts(spark: SparkSession, out: str, closed_only: bool = False) -> DataFrame:
-    parts = read_epochs(spark, f"{out}/partials", "source STRING, window_start TIMESTAMP, "
-                        "window_end TIMESTAMP, messages BIGINT, blank BIGINT")
-    total = parts.groupBy("source", "window_start", "window_end").agg(
-        F.sum("messages").cast("long").alias("messages"), F.sum("blank").cast("long").alias("blank"))
+    kept = _kept_in_windows(spark, out)
+    total = kept.groupBy("source", "window_start", "window_end").agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count(F.when(is_blank(F.col("line")), F.lit(1))).alias("blank"))
     return _closed(spark, out, total) if closed_only else total
 
 
-def _closed(spark: SparkSession, out: str, table: DataFrame) -> DataFrame:
-    """Windows the watermark has passed: they can no longer change."""
-    mark = _watermark(spark, out)
-    if mark is None:
-        return table.limit(0)
-    return table.where(F.unix_micros("window_end") <= F.lit(mark))
+start_windowed_word_count = start_windows
+start_windowed_line_counts = start_windows
