@@ -35,6 +35,7 @@ CASES = [
     (orders.sample_size_by_fraction, orders_sql.NESTED_SAMPLE_SIZES_SQL),
     (orders.lineitem_cluster_sample, orders_sql.RETURNED_LINE_SHARE_SQL),
     (runs.pi_per_run, runs_sql.PI_PER_RUN_SQL),
+    (runs.pi_convergence, runs_sql.PI_CONVERGENCE_SQL),
     (runs.run_latest_state, runs_sql.RUN_LATEST_STATE_SQL),
     (files.latest_file_versions, files_sql.CURRENT_FILE_VERSIONS_SQL),
     (files.text_file_validation, files_sql.FILE_VALIDATION_SQL),

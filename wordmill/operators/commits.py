@@ -1,37 +1,48 @@
 """Versioned output folders with a commit log, for restartable jobs.
 
-A job that maintains a table writes each new state as ``<root>/v<k>/<part>``
-and then appends ``k`` (and a label, e.g. the day it processed) to the log
-``<root>/_commits``.  Readers use the highest logged version, so a run that
-stops half way leaves only an unlogged folder behind, which the next run
-overwrites.  Both writes are ordinary Spark writes to shared storage.
+A job that maintains a table writes each new state into a fresh folder
+``<root>/v<k>-<id>/<part>`` and then appends ``(k, label, folder)`` to the
+log ``<root>/_commits``.  Readers use the highest logged version, so a run
+that stops half way leaves only an unlogged folder behind and nothing
+written earlier is ever overwritten or removed.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-COMMIT_SCHEMA = "version BIGINT, label STRING"
+COMMIT_SCHEMA = "version BIGINT, label STRING, folder STRING"
 
 
 def _log(root: str) -> str:
     return f"{root.rstrip('/')}/_commits"
 
 
-def last_commit(spark: SparkSession, root: str) -> tuple[int, str | None] | None:
-    """``(version, label)`` of the newest commit, or None before the first."""
+def _entry(spark: SparkSession, root: str, version: int | None = None):
     try:
         log = spark.read.schema(COMMIT_SCHEMA).parquet(_log(root))
     except AnalysisException:
         return None
-    row = log.orderBy(F.col("version").desc()).select("version", "label").first()
+    if version is not None:
+        log = log.where(F.col("version") == version)
+    return log.orderBy(F.col("version").desc()).first()
+
+
+def last_commit(spark: SparkSession, root: str) -> tuple[int, str | None] | None:
+    """``(version, label)`` of the newest commit, or None before the first."""
+    row = _entry(spark, root)
     return None if row is None else (int(row["version"]), row["label"])
 
 
 def read_part(spark: SparkSession, root: str, version: int, part: str) -> DataFrame:
-    return spark.read.parquet(f"{root.rstrip('/')}/v{version}/{part}")
+    row = _entry(spark, root, version)
+    if row is None:
+        raise ValueError(f"no commit {version} under {root}")
+    return spark.read.parquet(f"{row['folder']}/{part}")
 
 
 def commit(spark: SparkSession, root: str, parts: dict[str, DataFrame], label: str | None = None,
@@ -44,8 +55,9 @@ def commit(spark: SparkSession, root: str, parts: dict[str, DataFrame], label: s
     if version is None:
         previous = last_commit(spark, root)
         version = 0 if previous is None else previous[0] + 1
+    folder = f"{root.rstrip('/')}/v{version}-{uuid.uuid4().hex}"
     for name, frame in parts.items():
-        frame.write.mode("overwrite").parquet(f"{root.rstrip('/')}/v{version}/{name}")
-    entry = spark.createDataFrame([(version, label)], COMMIT_SCHEMA)
+        frame.write.parquet(f"{folder}/{name}")
+    entry = spark.createDataFrame([(version, label, folder)], COMMIT_SCHEMA)
     entry.coalesce(1).write.mode("append").parquet(_log(root))
     return version

@@ -6,15 +6,15 @@ using keyed draws, so every trial can be recomputed on its own and the hit
 count does not depend on partitioning.
 
 The work unit is a slice: the plan turns each run into one row per slice,
-spreads the slices over the cluster by a round-robin-free hash repartition
-with an explicit partition count (so adaptive execution does not coalesce the
+spreads the slices over the cluster by a hash repartition with an explicit
+partition count (so adaptive execution does not coalesce the
 tiny slice table into one task), and only then expands each slice into its
 trials.  Hits are counted per task and combined per run.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordmill.functions.draws import uniform
@@ -23,26 +23,53 @@ from wordmill.functions.estimates import proportion
 TRIALS_PER_SLICE = 100_000
 
 
-def pi_trials(runs: DataFrame, parallelism: int, run_col: str = "run_id",
-              slices_col: str = "slices_used", seed_col: str = "seed_used") -> DataFrame:
-    """``(run_id, n, hits, estimate, std_error)`` for runs given one per row."""
+def slice_hits(runs: DataFrame, parallelism: int, run_col: str = "run_id",
+               slices_col: str = "slices_used", seed_col: str = "seed_used") -> DataFrame:
+    """``(run_id, slice, hits)``: hits of each slice of each run."""
     slices = F.col(slices_col)
     with_slices = runs.select(
         run_col, seed_col,
         F.explode(F.when(slices > 0, F.sequence(F.lit(0), slices - 1))
-                  .otherwise(F.array().cast("array<int>"))).alias("_slice"))
-    spread = with_slices.repartition(max(int(parallelism), 1), run_col, "_slice")
-    start = F.col("_slice").cast("long") * F.lit(TRIALS_PER_SLICE)
+                  .otherwise(F.array().cast("array<int>"))).alias("slice"))
+    spread = with_slices.repartition(max(int(parallelism), 1), run_col, "slice")
+    start = F.col("slice").cast("long") * F.lit(TRIALS_PER_SLICE)
     trials = spread.select(
-        run_col, seed_col,
+        run_col, seed_col, "slice",
         F.explode(F.sequence(start, start + F.lit(TRIALS_PER_SLICE - 1))).alias("_i"))
     seed = F.col(seed_col)
     x = F.lit(2.0) * uniform(F.col("_i"), "x", seed) - F.lit(1.0)
     y = F.lit(2.0) * uniform(F.col("_i"), "y", seed) - F.lit(1.0)
-    hits = (trials.select(run_col, (x * x + y * y <= F.lit(1.0)).alias("_hit"))
-            .groupBy(run_col).agg(F.count(F.when(F.col("_hit"), F.lit(1))).alias("hits")))
+    return (trials.select(run_col, "slice", (x * x + y * y <= F.lit(1.0)).alias("_hit"))
+            .groupBy(run_col, "slice").agg(F.count(F.when(F.col("_hit"), F.lit(1))).alias("hits")))
+
+
+def pi_trials(runs: DataFrame, parallelism: int, run_col: str = "run_id",
+              slices_col: str = "slices_used", seed_col: str = "seed_used") -> DataFrame:
+    """``(run_id, n, hits, estimate, std_error)`` for runs given one per row."""
+    slices = F.col(slices_col)
+    hits = (slice_hits(runs, parallelism, run_col, slices_col, seed_col)
+            .groupBy(run_col).agg(F.sum("hits").alias("hits")))
     n = F.when(slices > 0, slices.cast("long") * F.lit(TRIALS_PER_SLICE)).otherwise(F.lit(0).cast("long"))
     counted = (runs.join(hits, run_col, "left")
                .select(*runs.columns, n.alias("n"), F.coalesce(F.col("hits"), F.lit(0)).cast("long").alias("hits")))
     estimate, std_error = proportion(F.col("hits"), F.col("n"), scale=4.0)
     return counted.select(*runs.columns, "n", "hits", estimate, std_error)
+
+
+def pi_convergence(runs: DataFrame, parallelism: int, run_col: str = "run_id",
+                   slices_col: str = "slices_used", seed_col: str = "seed_used") -> DataFrame:
+    """``(run_id, slices_done, n, hits, estimate, std_error)``: the estimate of
+    every run after its first 1, 2, ... slices.
+
+    Hits are counted per slice in the distributed trial plan; the running sum
+    is a window per run over one row per slice.
+    """
+    per_slice = slice_hits(runs, parallelism, run_col, slices_col, seed_col)
+    upto = Window.partitionBy(run_col).orderBy("slice").rowsBetween(Window.unboundedPreceding, 0)
+    running = per_slice.select(
+        run_col, (F.col("slice") + 1).cast("int").alias("slices_done"),
+        F.sum("hits").over(upto).cast("long").alias("hits"))
+    n = (F.col("slices_done").cast("long") * F.lit(TRIALS_PER_SLICE)).alias("n")
+    counted = running.select(run_col, "slices_done", n, "hits")
+    estimate, std_error = proportion(F.col("hits"), F.col("n"), scale=4.0)
+    return counted.select(run_col, "slices_done", "n", "hits", estimate, std_error)

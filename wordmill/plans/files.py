@@ -46,18 +46,18 @@ def unreadable_paths(listing: DataFrame) -> DataFrame:
     return current.where(F.col("content").isNull() & ~FL.is_hidden(F.col("path"))).select("path", "file_id")
 
 
-def write_file_word_count(listing: DataFrame, counts_path: str, unreadable_path: str) -> None:
-    """Write the counts table (replacing earlier output) and the report of
-    unreadable files."""
-    file_word_counts(listing).write.mode("overwrite").parquet(counts_path)
-    unreadable_paths(listing).write.mode("overwrite").parquet(unreadable_path)
+def write_file_word_count(spark: SparkSession, listing: DataFrame, table_root: str) -> DataFrame:
+    """Write the counts table and the report of unreadable files as a new
+    committed version under ``table_root``, replacing the earlier output for
+    readers; returns the committed counts."""
+    version = commit(spark, table_root, {"counts": file_word_counts(listing),
+                                         "unreadable": unreadable_paths(listing)})
+    return read_part(spark, table_root, version, "counts")
 
 
 def file_word_count(spark: SparkSession, folder: str) -> DataFrame:
     """Count words across current files, write the table, return it."""
-    out = fresh_folder(spark, "file-word-count")
-    write_file_word_count(_listing(spark, folder), f"{out}/counts", f"{out}/unreadable")
-    return spark.read.parquet(f"{out}/counts")
+    return write_file_word_count(spark, _listing(spark, folder), fresh_folder(spark, "file-word-count"))
 
 
 def text_file_validation(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,8 +68,8 @@ def text_file_validation(spark: SparkSession, folder: str) -> DataFrame:
     """
     out = fresh_folder(spark, "file-validation")
     checked = FL.validate_files(_listing(spark, folder))
-    checked.where("is_valid").write.mode("overwrite").parquet(f"{out}/valid")
-    checked.where("NOT is_valid").write.mode("overwrite").parquet(f"{out}/quarantine")
+    checked.where("is_valid").write.parquet(f"{out}/valid")
+    checked.where("NOT is_valid").write.parquet(f"{out}/quarantine")
     return spark.read.parquet(f"{out}/valid").unionByName(spark.read.parquet(f"{out}/quarantine"))
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wordmill.operators import versions as V
 from wordmill.operators.commits import commit, last_commit, read_part
+from wordmill.operators.montecarlo import pi_convergence as pi_convergence_of
 from wordmill.operators.montecarlo import pi_trials
 from wordmill.session import fresh_folder
 from wordmill.sources.tables import read_table
@@ -15,20 +16,27 @@ DEFAULT_SLICES = 2
 DEFAULT_SEED = 42
 
 
-def pi_per_run(spark: SparkSession, folder: str) -> DataFrame:
-    """Re-run the pi estimate of every run with its own slices and seed.
-
-    ``(run_id, slices_used, seed_used, n, hits, estimate, std_error)``; a run
-    without slices uses 2 and one without a seed uses 42.
-    """
+def run_arguments(spark: SparkSession, folder: str) -> DataFrame:
+    """``(run_id, slices_used, seed_used)`` of each run's latest submission; a
+    run without slices uses 2 and one without a seed uses 42."""
     runs = V.latest_submissions(V.run_ledger(read_table(spark, folder, "trial_runs")),
                                 tie_on_state=False)
-    args = runs.select(
+    return runs.select(
         "run_id",
         F.coalesce(F.col("slices"), F.lit(DEFAULT_SLICES)).cast("int").alias("slices_used"),
         F.coalesce(F.col("seed"), F.lit(DEFAULT_SEED)).cast("long").alias("seed_used"))
-    parallelism = spark.sparkContext.defaultParallelism
-    return pi_trials(args, parallelism)
+
+
+def pi_per_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Re-run the pi estimate of every run with its own slices and seed:
+    ``(run_id, slices_used, seed_used, n, hits, estimate, std_error)``."""
+    return pi_trials(run_arguments(spark, folder), spark.sparkContext.defaultParallelism)
+
+
+def pi_convergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How each run's estimate converges: the estimate and its standard error
+    after 1, 2, ... of its slices."""
+    return pi_convergence_of(run_arguments(spark, folder), spark.sparkContext.defaultParallelism)
 
 
 def merge_runs(spark: SparkSession, table_root: str, incoming: DataFrame) -> DataFrame:

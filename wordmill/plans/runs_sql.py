@@ -29,3 +29,19 @@ FROM ({_LATEST}) l JOIN (SELECT run_id, min(submitted_at) AS first_submitted_at,
                                 count(DISTINCT submitted_at) AS submissions
                          FROM trial_runs GROUP BY run_id) h USING (run_id)
 """
+
+PI_CONVERGENCE_SQL = f"""
+WITH r AS (SELECT run_id, CAST(coalesce(slices, 2) AS INTEGER) AS slices_used,
+                  CAST(coalesce(seed, 42) AS BIGINT) AS seed_used FROM ({_LATEST})),
+t AS (SELECT run_id, i // 100000 AS slice,
+             2 * ('0x' || substr(md5(seed_used || ':x:' || i), 1, 6))::BIGINT / 16777216.0 - 1 AS x,
+             2 * ('0x' || substr(md5(seed_used || ':y:' || i), 1, 6))::BIGINT / 16777216.0 - 1 AS y
+      FROM r, range(CAST(100000 * greatest(slices_used, 0) AS BIGINT)) g(i)),
+s AS (SELECT run_id, slice, count(*) FILTER (WHERE x * x + y * y <= 1) AS hits FROM t GROUP BY run_id, slice),
+c AS (SELECT run_id, CAST(slice + 1 AS INTEGER) AS slices_done,
+             CAST(100000 * (slice + 1) AS BIGINT) AS n,
+             sum(hits) OVER (PARTITION BY run_id ORDER BY slice) AS hits FROM s)
+SELECT run_id, slices_done, n, CAST(hits AS BIGINT) AS hits, 4 * hits / n AS estimate,
+       4 * sqrt((hits / n) * (1 - hits / n) / n) AS std_error
+FROM c
+"""

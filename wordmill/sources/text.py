@@ -22,7 +22,7 @@ def write_text(df: DataFrame, column: str, path: str) -> None:
     """Write one string column as text files, one value per line.
 
     Null values are skipped, since a text file cannot tell them from empty
-    strings.  The folder is replaced if it exists.
+    strings.  The folder must not exist yet.
     """
     (df.where(df[column].isNotNull()).select(column)
-       .write.mode("overwrite").option("lineSep", "\n").text(path))
+       .write.option("lineSep", "\n").text(path))

@@ -20,7 +20,7 @@ from wordmill.functions.tokens import is_blank, tokens
 from wordmill.operators import feed as FD
 from wordmill.operators import words as W
 from wordmill.plans.feed import TEN_MINUTES, quarantined, sampled_feed, source_health
-from wordmill.streaming.sinks import changelog, epoch_path, read_changelog, read_epochs
+from wordmill.streaming.sinks import changelog, read_changelog, read_epochs, write_epoch
 
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -74,16 +74,14 @@ def start_message_ledger(feed: DataFrame, out: str, checkpoint: str,
     def write(updates: DataFrame, epoch_id: int) -> None:
         spark = updates.sparkSession
         prior = _prior_high(spark, f"{out}/progress", epoch_id)
-        target = epoch_path(f"{out}/messages", epoch_id)
-        updates.write.mode("overwrite").parquet(target)
-        touched = spark.read.parquet(target)
+        touched = spark.read.parquet(write_epoch(updates, f"{out}/messages", epoch_id))
         new = touched if prior is None else touched.where(F.col("batch_id") > F.lit(prior))
         for name, fn in derived.items():
-            fn(new.drop("last_batch")).write.mode("overwrite").parquet(epoch_path(f"{out}/{name}", epoch_id))
+            write_epoch(fn(new.drop("last_batch")), f"{out}/{name}", epoch_id)
         high = touched.agg(F.max("last_batch")).first()[0]
         known = [v for v in (prior, high) if v is not None]
-        spark.createDataFrame([(max(known) if known else None,)], "high BIGINT").write.mode(
-            "overwrite").parquet(epoch_path(f"{out}/progress", epoch_id))
+        write_epoch(spark.createDataFrame([(max(known) if known else None,)], "high BIGINT"),
+                    f"{out}/progress", epoch_id)
 
     return _start(FD.messages(feed, last_batch=True), checkpoint, "update", trigger, foreach=write)
 
@@ -160,9 +158,8 @@ def start_quarantine(feed: DataFrame, out: str, checkpoint: str,
     def write(batch: DataFrame, epoch_id: int) -> None:
         batch.persist()
         try:
-            clean = batch.where(FD.quarantine_reason().isNull())
-            clean.write.mode("overwrite").parquet(epoch_path(f"{out}/clean", epoch_id))
-            quarantined(batch).write.mode("overwrite").parquet(epoch_path(f"{out}/quarantine", epoch_id))
+            write_epoch(batch.where(FD.quarantine_reason().isNull()), f"{out}/clean", epoch_id)
+            write_epoch(quarantined(batch), f"{out}/quarantine", epoch_id)
         finally:
             batch.unpersist()
     return _start(feed, checkpoint, "append", trigger, foreach=write)

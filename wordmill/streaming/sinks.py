@@ -1,9 +1,11 @@
 """Idempotent sinks for streaming results.
 
 ``changelog`` stores the rows an update-mode query emits in each epoch
-under ``<path>/epoch=<id>``; an epoch that is replayed after a failure
-overwrites its own folder, so writes are exactly once.  The current table
-is the newest row per key (``read_changelog``).
+under ``<path>/epoch=<id>``.  An epoch replayed after a failure finds the
+``_SUCCESS`` marker of its completed earlier write and leaves it alone (a
+micro-batch is deterministic, so the rows are the same); a write that never
+completed is replaced by this job's new attempt.  The current table is the
+newest row per key (``read_changelog``).
 """
 
 from __future__ import annotations
@@ -12,6 +14,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from wordmill.operators.dedup import first_rows
 
@@ -20,10 +23,27 @@ def epoch_path(path: str, epoch_id: int) -> str:
     return f"{path.rstrip('/')}/epoch={epoch_id}"
 
 
+def is_complete(spark: SparkSession, folder: str) -> bool:
+    """True when a Spark write to ``folder`` has committed."""
+    try:
+        spark.read.text(f"{folder}/_SUCCESS")
+        return True
+    except AnalysisException:
+        return False
+
+
+def write_epoch(frame: DataFrame, path: str, epoch_id: int) -> str:
+    """Write one epoch's rows once; a replay keeps the completed write."""
+    target = epoch_path(path, epoch_id)
+    if not is_complete(frame.sparkSession, target):
+        frame.write.mode("overwrite").parquet(target)
+    return target
+
+
 def changelog(path: str) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function that writes each epoch's rows."""
     def write(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(epoch_path(path, epoch_id))
+        write_epoch(batch, path, epoch_id)
     return write
 
 
