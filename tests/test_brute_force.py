@@ -110,6 +110,18 @@ def test_incremental_file_word_merge(spark, data_dir, scale):
     assert got == want
 
 
+def test_incremental_merge_resumes_after_stop(spark, data_dir):
+    from wordmill.session import fresh_folder
+
+    folder = f"{data_dir}/odd"
+    root = fresh_folder(spark, "resume-path-words")
+    for _ in range(4):
+        files.incremental_file_word_merge(spark, folder, table_root=root, max_runs=1)
+    resumed = files.incremental_file_word_merge(spark, folder, table_root=root)
+    once = files.incremental_file_word_merge(spark, folder)
+    assert resumed.exceptAll(once).count() == 0 and once.exceptAll(resumed).count() == 0
+
+
 @pytest.mark.parametrize("scale", SCALES)
 def test_word_count_casefold(spark, data_dir, scale):
     folder = f"{data_dir}/{scale}"

@@ -46,8 +46,9 @@ def read_part(spark: SparkSession, root: str, version: int, part: str) -> DataFr
 
 
 def commit(spark: SparkSession, root: str, parts: dict[str, DataFrame], label: str | None = None,
-           version: int | None = None) -> int:
-    """Write ``parts`` as the next version and log it; returns the version.
+           version: int | None = None) -> str:
+    """Write ``parts`` as the next version and log it; returns the folder
+    holding the parts (``<folder>/<part>``).
 
     A caller that already knows the last committed version may pass the next
     one as ``version`` to skip reading the log.
@@ -60,4 +61,4 @@ def commit(spark: SparkSession, root: str, parts: dict[str, DataFrame], label: s
         frame.write.parquet(f"{folder}/{name}")
     entry = spark.createDataFrame([(version, label, folder)], COMMIT_SCHEMA)
     entry.coalesce(1).write.mode("append").parquet(_log(root))
-    return version
+    return folder

@@ -50,9 +50,9 @@ def write_file_word_count(spark: SparkSession, listing: DataFrame, table_root: s
     """Write the counts table and the report of unreadable files as a new
     committed version under ``table_root``, replacing the earlier output for
     readers; returns the committed counts."""
-    version = commit(spark, table_root, {"counts": file_word_counts(listing),
-                                         "unreadable": unreadable_paths(listing)})
-    return read_part(spark, table_root, version, "counts")
+    folder = commit(spark, table_root, {"counts": file_word_counts(listing),
+                                        "unreadable": unreadable_paths(listing)})
+    return spark.read.parquet(f"{folder}/counts")
 
 
 def file_word_count(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,8 +81,8 @@ def merge_file_versions(spark: SparkSession, table_root: str, incoming: DataFram
     """
     previous = last_commit(spark, table_root)
     ledger = None if previous is None else read_part(spark, table_root, previous[0], "ledger")
-    version = commit(spark, table_root, {"ledger": V.merge_file_ledger(ledger, incoming)})
-    return V.current_file_versions(read_part(spark, table_root, version, "ledger"))
+    folder = commit(spark, table_root, {"ledger": V.merge_file_ledger(ledger, incoming)})
+    return V.current_file_versions(spark.read.parquet(f"{folder}/ledger"))
 
 
 def latest_file_versions(spark: SparkSession, folder: str) -> DataFrame:
@@ -162,12 +162,15 @@ def merge_path_words(current: DataFrame | None, words: DataFrame | None,
     return kept_current.unionByName(newer), kept_words.unionByName(new_words)
 
 
-def incremental_file_word_merge(spark: SparkSession, folder: str, table_root: str | None = None) -> DataFrame:
+def incremental_file_word_merge(spark: SparkSession, folder: str, table_root: str | None = None,
+                                max_runs: int | None = None) -> DataFrame:
     """Keep ``(path, word, n, file_id)`` current, one listing day per run.
 
     Each run takes the listing rows of the next day (by ``listed_at``, UTC)
     after the last committed one, folds them in and commits the new state
     under ``table_root``; a restarted job resumes after the last commit.
+    ``max_runs`` caps the days processed by this call (a scheduler would
+    call it with 1 once a day); by default it catches up on every day.
     """
     root = table_root or fresh_folder(spark, "path-words")
     listing = _listing(spark, folder).withColumn("_day", utc_day(F.col("listed_at")))
@@ -179,12 +182,14 @@ def incremental_file_word_merge(spark: SparkSession, folder: str, table_root: st
         current = read_part(spark, root, previous[0], "current")
         words = read_part(spark, root, previous[0], "words")
         days = [d for d in days if d > previous[1]]
+    if max_runs is not None:
+        days = days[:max_runs]
     for day in days:
         batch = listing.where(F.col("_day") == F.lit(day).cast("date")).drop("_day")
         current, words = merge_path_words(current, words, batch)
-        commit(spark, root, {"current": current, "words": words}, label=day, version=version)
-        current = read_part(spark, root, version, "current")
-        words = read_part(spark, root, version, "words")
+        written = commit(spark, root, {"current": current, "words": words}, label=day, version=version)
+        current = spark.read.parquet(f"{written}/current")
+        words = spark.read.parquet(f"{written}/words")
         version += 1
     if words is None:
         return spark.createDataFrame([], "path STRING, word STRING, n BIGINT, file_id BIGINT")

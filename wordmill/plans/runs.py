@@ -48,8 +48,8 @@ def merge_runs(spark: SparkSession, table_root: str, incoming: DataFrame) -> Dat
     previous = last_commit(spark, table_root)
     ledger = None if previous is None else read_part(spark, table_root, previous[0], "ledger")
     merged = V.merge_run_ledger(ledger, incoming)
-    version = commit(spark, table_root, {"ledger": merged})
-    return V.current_runs(read_part(spark, table_root, version, "ledger"))
+    folder = commit(spark, table_root, {"ledger": merged})
+    return V.current_runs(spark.read.parquet(f"{folder}/ledger"))
 
 
 def run_latest_state(spark: SparkSession, folder: str) -> DataFrame:
