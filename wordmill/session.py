@@ -13,8 +13,8 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: adaptive execution (partition coalescing and
-# skew-join splitting at run time), UTC for calendar arithmetic and Arrow for
-# the few Pandas UDFs.
+# skew-join splitting at run time), UTC for display of timestamps, Arrow for
+# the Pandas UDF and a disk-backed state store for streaming.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -23,6 +23,11 @@ DEFAULT_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Streaming state (one entry per message for the message ledger) lives in
+    # RocksDB on local disk, checkpointed as changelogs, not on the JVM heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
