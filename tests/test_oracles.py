@@ -50,6 +50,7 @@ CASES = [
     (feed.windowed_stream_word_count, feed_sql.WINDOWED_WORD_COUNT_SQL),
     (feed.stream_windowed_line_counts, feed_sql.WINDOWED_LINE_COUNTS_SQL),
     (feed.stream_vocabulary_growth, feed_sql.VOCABULARY_GROWTH_SQL),
+    (feed.top_words_per_source, feed_sql.TOP_10_WORDS_PER_SOURCE_SQL),
 ]
 
 

@@ -76,6 +76,17 @@ def stream_word_count_by_source(spark: SparkSession, folder: str) -> DataFrame:
     return W.word_count(_messages(spark, folder), "line", by=["source"])
 
 
+def top_words_per_source(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """``(source, rank, word, n)``: the ``k`` most frequent tokens per source.
+
+    Sources are very uneven in size; the ranking's partial group limit keeps
+    at most ``k`` rows per source and task before the shuffle, so a source
+    holding a large share of the feed is not funnelled into one task.
+    """
+    counts = W.word_count(_messages(spark, folder), "line", by=["source"])
+    return W.top_k(counts, k, by=["source"])
+
+
 def word_count_normalized(spark: SparkSession, folder: str) -> DataFrame:
     """``(word, n)`` after NFKC normalisation and lower-casing of each line."""
     normalized = _messages(spark, folder).select(nfkc_lower(F.col("line")).alias("line"))

@@ -113,3 +113,8 @@ WITH c AS (SELECT word, count(*) AS n
            GROUP BY word)
 SELECT CAST(row_number() OVER (ORDER BY n DESC, word) AS INTEGER) AS rank, word, n FROM c QUALIFY rank <= 20
 """
+
+TOP_10_WORDS_PER_SOURCE_SQL = f"""
+SELECT source, CAST(row_number() OVER (PARTITION BY source ORDER BY n DESC, word) AS INTEGER) AS rank, word, n
+FROM ({MESSAGE_WORD_COUNT_BY_SOURCE_SQL}) QUALIFY rank <= 10
+"""
