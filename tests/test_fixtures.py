@@ -169,3 +169,11 @@ def test_stratified_estimate_by_hand(spark):
     assert r.total_estimate == pytest.approx(3 * 0.5 + 2 * 1.0)
     assert r.total_std_error == pytest.approx(math.sqrt(9 * 0.25 / 2))
     assert r.share_estimate == pytest.approx(3.5 / 6)
+
+
+def test_strip_space_matches_python_strip(spark):
+    from wordmill.functions.tokens import strip_space
+    values = [" Me ", "\tFam\n", "\xa0Su\u3000", "Goo", "  ", "a b"]
+    df = spark.createDataFrame([(v,) for v in values], "w STRING")
+    got = [r.s for r in df.select(strip_space(F.col("w")).alias("s")).collect()]
+    assert got == [v.strip() for v in values]

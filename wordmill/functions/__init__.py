@@ -5,10 +5,10 @@ from wordmill.functions.estimates import proportion
 from wordmill.functions.text import decode_utf8, nfkc_lower, split_lines
 from wordmill.functions.tokens import (
     SEPARATORS, TOKEN_PATTERN, WORD_PATTERN, casefold_words, is_blank,
-    is_space_or_tab, letter_words, tokens)
+    is_space_or_tab, letter_words, strip_space, tokens)
 
 __all__ = [
     "SEPARATORS", "TOKEN_PATTERN", "WORD_PATTERN", "casefold_words",
     "decode_utf8", "is_blank", "is_space_or_tab", "letter_words", "nfkc_lower",
-    "proportion", "split_lines", "tokens", "uniform",
+    "proportion", "split_lines", "strip_space", "tokens", "uniform",
 ]

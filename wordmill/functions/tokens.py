@@ -50,6 +50,17 @@ def is_blank(text: Column) -> Column:
     return text.isNull() | (F.translate(text, SEPARATORS, "") == "")
 
 
+# White space around a value: ASCII white space, the separator controls
+# U+001C..U+001F and U+0085, and the Unicode space separators (category Z).
+_EDGE_SPACE = r"^[\s\x1C-\x1F\x85\p{Z}]+|[\s\x1C-\x1F\x85\p{Z}]+$"
+
+
+def strip_space(text: Column) -> Column:
+    """``text`` without surrounding white space of any kind (``trim`` removes
+    only U+0020)."""
+    return F.regexp_replace(text, _EDGE_SPACE, "")
+
+
 def is_space_or_tab(text: Column) -> Column:
     """True when ``text`` is empty or only spaces and tabs (null stays null)."""
     return F.translate(text, " \t", "") == ""

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from wordmill.functions.draws import uniform
 from wordmill.functions.estimates import proportion
 from wordmill.functions.text import nfkc_lower
-from wordmill.functions.tokens import WORD_PATTERN, casefold_words, is_blank, tokens
+from wordmill.functions.tokens import WORD_PATTERN, casefold_words, is_blank, strip_space, tokens
 from wordmill.operators import feed as FD
 from wordmill.operators import words as W
 from wordmill.operators.sampling import SAMPLE_DRAW
@@ -100,7 +100,7 @@ def stopword_filtered_top_words(spark: SparkSession, folder: str, k: int = 20) -
     an anti join, which the planner broadcasts when the list is small.
     """
     stop = (read_table(spark, folder, "stop_words")
-            .select(F.lower(F.trim(F.col("word"))).alias("word")).distinct())
+            .select(F.lower(strip_space(F.col("word"))).alias("word")).distinct())
     counts = W.word_count(_messages(spark, folder), words=casefold_words(F.col("line")))
     return W.top_k(counts.join(stop, "word", "left_anti"), k)
 
