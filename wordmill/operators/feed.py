@@ -54,7 +54,7 @@ def message_key_text(source: Column | None = None, seq: Column | None = None) ->
     return F.concat(source, F.lit(":"), seq.cast("string"))
 
 
-def delay_micros(feed_rows: DataFrame | None = None) -> Column:
+def delay_micros() -> Column:
     """``arrival_time - event_time`` in microseconds (null without event time)."""
     return F.unix_micros(F.col("arrival_time")) - F.unix_micros(F.col("event_time"))
 

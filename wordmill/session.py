@@ -42,11 +42,27 @@ def build_session(master: str | None = None, app_name: str = "wordmill",
     return builder.getOrCreate()
 
 
+_fallback_root: str | None = None
+
+
+def use_scratch_root_when_unset(path: str) -> None:
+    """Name the folder to use when a session has no ``spark.checkpoint.dir``.
+
+    For applications and test runs on one machine; on a cluster set
+    ``spark.checkpoint.dir`` to shared storage instead.
+    """
+    global _fallback_root
+    _fallback_root = path
+
+
 def scratch_root(spark: SparkSession) -> str:
-    """The shared folder for materialised data: ``spark.checkpoint.dir``."""
+    """The shared folder for materialised data: ``spark.checkpoint.dir``
+    (or the application's fallback when that is unset)."""
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
+    if not path:
+        path = _fallback_root
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder that every "
