@@ -134,16 +134,18 @@ def _path_words(files: DataFrame) -> DataFrame:
 
 
 def merge_path_words(current: DataFrame | None, words: DataFrame | None,
-                     incoming: DataFrame) -> tuple[DataFrame, DataFrame]:
+                     incoming: DataFrame) -> tuple[DataFrame, DataFrame, list[DataFrame]]:
     """Fold one batch of listing rows into ``(current, words)``.
 
     ``current`` is ``(path, file_id, modified_at)`` of the version each path's
     words come from; ``words`` is ``(path, word, n, file_id)``.  A path is
     replaced only when the batch holds a newer version (greater
     ``(modified_at, file_id)``); its old words are dropped and the new
-    version's words inserted.
+    version's words inserted.  The batch's current files and its newer
+    versions feed both outputs, so they are cached and returned third; the
+    caller unpersists them once both outputs are written.
     """
-    batch_current = FL.current_files(incoming)
+    batch_current = FL.current_files(incoming).persist()
     candidates = batch_current.select("path", "file_id", "modified_at")
     if current is None:
         newer = candidates
@@ -152,14 +154,16 @@ def merge_path_words(current: DataFrame | None, words: DataFrame | None,
         newer = (candidates.join(old, "path", "left")
                  .where(F.col("_old").isNull() | (F.struct("modified_at", "file_id") > F.col("_old")))
                  .drop("_old"))
+    newer = newer.persist()
     changed = newer.select("path")
     new_files = batch_current.join(newer.select("file_id"), "file_id", "left_semi")
     new_words = _path_words(new_files).select("path", "word", "n", "file_id")
+    cached = [batch_current, newer]
     if current is None:
-        return newer, new_words
+        return newer, new_words, cached
     kept_current = current.join(changed, "path", "left_anti")
     kept_words = words.join(changed, "path", "left_anti")
-    return kept_current.unionByName(newer), kept_words.unionByName(new_words)
+    return kept_current.unionByName(newer), kept_words.unionByName(new_words), cached
 
 
 def incremental_file_word_merge(spark: SparkSession, folder: str, table_root: str | None = None,
@@ -186,8 +190,10 @@ def incremental_file_word_merge(spark: SparkSession, folder: str, table_root: st
         days = days[:max_runs]
     for day in days:
         batch = listing.where(F.col("_day") == F.lit(day).cast("date")).drop("_day")
-        current, words = merge_path_words(current, words, batch)
+        current, words, cached = merge_path_words(current, words, batch)
         written = commit(spark, root, {"current": current, "words": words}, label=day, version=version)
+        for frame in cached:
+            frame.unpersist()
         current = spark.read.parquet(f"{written}/current")
         words = spark.read.parquet(f"{written}/words")
         version += 1
