@@ -66,8 +66,9 @@ def start_message_ledger(feed: DataFrame, out: str, checkpoint: str,
     a message is new exactly when its first copy lies in a batch after the
     highest batch of earlier epochs.  Each ``derived`` function turns the new
     messages into this epoch's partial result, written to ``out/<name>``.
-    Outputs are overwritten per epoch and the progress record is written last,
-    so a replayed epoch produces the same files.
+    Each output is written once per epoch (a replay keeps a completed write)
+    and the progress record is written last, so a replayed epoch ends with
+    the same files.
     """
     derived = derived or {}
 
