@@ -177,3 +177,46 @@ def test_strip_space_matches_python_strip(spark):
     df = spark.createDataFrame([(v,) for v in values], "w STRING")
     got = [r.s for r in df.select(strip_space(F.col("w")).alias("s")).collect()]
     assert got == [v.strip() for v in values]
+
+
+def test_replayed_epoch_keeps_the_completed_write(spark):
+    from wordmill.session import fresh_folder
+    from wordmill.streaming.sinks import read_epochs, write_epoch
+
+    out = fresh_folder(spark, "epochs")
+    rows = spark.createDataFrame([("a", 1), ("b", 2)], "word STRING, n BIGINT")
+    write_epoch(rows, out, 0)
+    write_epoch(rows, out, 0)
+    write_epoch(rows.limit(1), out, 1)
+    got = sorted((r.epoch, r.word) for r in read_epochs(spark, out, "word STRING, n BIGINT").collect())
+    assert got == [(0, "a"), (0, "b"), (1, "a")]
+
+
+def test_hot_message_collapses_before_the_shuffle(spark, capsys):
+    import datetime as dt
+
+    from wordmill.operators.feed import messages
+
+    # Made-up feed rows: one message redelivered 30,000 times (a third of the
+    # rows), with an earlier copy hidden among them, plus 60,000 single rows.
+    base = dt.datetime(2026, 3, 2, 12, 0)
+    hot = spark.range(30000).select(
+        F.lit("feed-main").alias("source"), F.lit(7).cast("long").alias("seq"),
+        (F.col("id") + 10).alias("batch_id"), F.lit(base).cast("timestamp").alias("event_time"),
+        (F.lit(base).cast("timestamp") + F.make_interval(secs=F.col("id") + 60)).alias("arrival_time"),
+        F.lit("again").alias("line"))
+    first = spark.createDataFrame([("feed-main", 7, 5, base, base + dt.timedelta(seconds=30), "first")],
+                                  "source STRING, seq BIGINT, batch_id BIGINT, event_time TIMESTAMP, "
+                                  "arrival_time TIMESTAMP, line STRING")
+    cold = spark.range(60000).select(
+        F.lit("edge").alias("source"), F.col("id").alias("seq"), F.lit(1).cast("long").alias("batch_id"),
+        F.lit(base).cast("timestamp").alias("event_time"), F.lit(base).cast("timestamp").alias("arrival_time"),
+        F.lit("x").alias("line"))
+    feed = hot.unionByName(first).unionByName(cold).repartition(12)
+    table = messages(feed)
+    capsys.readouterr()
+    table.explain()
+    assert "partial_min" in capsys.readouterr().out
+    row = table.where("source = 'feed-main'").first()
+    assert (row.line, row.batch_id, row.copies) == ("first", 5, 30001)
+    assert table.count() == 60001
