@@ -220,3 +220,25 @@ def test_hot_message_collapses_before_the_shuffle(spark, capsys):
     row = table.where("source = 'feed-main'").first()
     assert (row.line, row.batch_id, row.copies) == ("first", 5, 30001)
     assert table.count() == 60001
+
+
+def _plan(df, capsys) -> str:
+    capsys.readouterr()
+    df.explain()
+    return capsys.readouterr().out
+
+
+def test_word_count_plan_stays_in_the_jvm(spark, capsys):
+    df = spark.createDataFrame([(i % 3, "a b c a") for i in range(100)], "g INT, text STRING")
+    plan = _plan(W.word_count(df, "text", by=["g"]), capsys)
+    assert "partial_count" in plan
+    assert "EvalPython" not in plan and "PythonUDF" not in plan
+
+
+def test_per_group_top_k_limits_before_the_shuffle(spark, capsys):
+    counts = spark.createDataFrame([("big" if i % 10 else "small", f"w{i}", i) for i in range(1000)],
+                                   "lang STRING, word STRING, n BIGINT")
+    plan = _plan(W.top_k(counts, 10, by=["lang"]), capsys)
+    assert "WindowGroupLimit" in plan and "Partial" in plan
+    got = W.top_k(counts, 10, by=["lang"]).collect()
+    assert sorted((r.lang, r.rank) for r in got) == sorted([("big", k) for k in range(1, 11)] + [("small", k) for k in range(1, 11)])
