@@ -1,7 +1,7 @@
 """Column expressions shared by the operators."""
 
 from wordmill.functions.draws import uniform
-from wordmill.functions.estimates import proportion
+from wordmill.functions.estimates import distinct_estimate, distinct_sketch, proportion
 from wordmill.functions.text import decode_utf8, nfkc_lower, split_lines
 from wordmill.functions.tokens import (
     SEPARATORS, TOKEN_PATTERN, WORD_PATTERN, casefold_words, is_blank,
@@ -9,6 +9,6 @@ from wordmill.functions.tokens import (
 
 __all__ = [
     "SEPARATORS", "TOKEN_PATTERN", "WORD_PATTERN", "casefold_words",
-    "decode_utf8", "is_blank", "is_space_or_tab", "letter_words", "nfkc_lower",
+    "decode_utf8", "distinct_estimate", "distinct_sketch", "is_blank", "is_space_or_tab", "letter_words", "nfkc_lower",
     "proportion", "split_lines", "strip_space", "tokens", "uniform",
 ]

@@ -17,3 +17,17 @@ def proportion(hits: Column, n: Column, scale: float = 1.0) -> tuple[Column, Col
     estimate = F.try_divide(hits.cast("double") * F.lit(float(scale)), n_double)
     std_error = F.lit(abs(float(scale))) * F.sqrt(F.try_divide(p * (F.lit(1.0) - p), n_double))
     return estimate.alias("estimate"), std_error.alias("std_error")
+
+
+# HyperLogLog sketch size: 2**14 buckets, relative standard error about 0.8%.
+SKETCH_LG_K = 14
+
+
+def distinct_sketch(values: Column) -> Column:
+    """Aggregate: a mergeable HyperLogLog sketch (binary) of the values."""
+    return F.hll_sketch_agg(values, SKETCH_LG_K)
+
+
+def distinct_estimate(sketch: Column) -> Column:
+    """Estimated number of distinct values in a sketch, as a double."""
+    return F.hll_sketch_estimate(sketch).cast("double")

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordmill.functions.estimates import proportion
+from wordmill.functions.estimates import distinct_estimate, distinct_sketch, proportion
 from wordmill.functions.tokens import WORD_PATTERN, casefold_words, tokens
 from wordmill.operators import words as W
 from wordmill.operators.sampling import sample_rows
@@ -99,17 +99,18 @@ def corpus_stats(spark: SparkSession, folder: str) -> DataFrame:
                        for c in ("documents", "lines", "tokens", "distinct_words")])
 
 
-def approx_distinct_words(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
-    """``(lang, tokens, distinct_estimate)`` with a HyperLogLog++ sketch.
+def approx_distinct_words(spark: SparkSession, folder: str) -> DataFrame:
+    """``(lang, tokens, distinct_estimate)`` from a HyperLogLog sketch.
 
     Each task builds a fixed-size sketch per language and only sketches are
     shuffled, so a language holding most of the corpus costs one sketch per
-    task.  At ``rsd = 0.01`` a 5% error is five standard deviations.
+    task.  With 2**14 buckets the relative standard error is about 0.8%, so
+    a 5% error is some six standard errors away.
     """
     exploded = _docs(spark, folder).select("lang", F.explode(tokens(F.col("text"))).alias("word"))
     return exploded.groupBy("lang").agg(
         F.count(F.lit(1)).alias("tokens"),
-        F.approx_count_distinct("word", rsd).cast("double").alias("distinct_estimate"))
+        distinct_estimate(distinct_sketch(F.col("word"))).alias("distinct_estimate"))
 
 
 def sampled_documents(spark: SparkSession, folder: str) -> DataFrame:

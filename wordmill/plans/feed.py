@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordmill.functions.draws import uniform
-from wordmill.functions.estimates import proportion
+from wordmill.functions.estimates import distinct_estimate, distinct_sketch, proportion
 from wordmill.functions.text import nfkc_lower
 from wordmill.functions.tokens import WORD_PATTERN, casefold_words, is_blank, strip_space, tokens
 from wordmill.operators import feed as FD
@@ -130,11 +130,11 @@ def approx_top_words(spark: SparkSession, folder: str, share: float = 0.001) ->
             .select("word", F.col("n").alias("n_estimate"), F.lit(int(total)).cast("long").alias("total_tokens")))
 
 
-def approx_distinct_words_by_source(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
-    """``(source, distinct_estimate)``: HyperLogLog++ vocabulary size per source."""
+def approx_distinct_words_by_source(spark: SparkSession, folder: str) -> DataFrame:
+    """``(source, distinct_estimate)``: HyperLogLog vocabulary size per source."""
     exploded = _feed(spark, folder).select("source", F.explode(tokens(F.col("line"))).alias("word"))
     return exploded.groupBy("source").agg(
-        F.approx_count_distinct("word", rsd).cast("double").alias("distinct_estimate"))
+        distinct_estimate(distinct_sketch(F.col("word"))).alias("distinct_estimate"))
 
 
 # ---- per-source health and lateness ------------------------------------------

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
+from wordmill.functions.estimates import distinct_estimate, distinct_sketch
 from wordmill.functions.tokens import is_blank, tokens
 from wordmill.operators import feed as FD
 from wordmill.operators import words as W
@@ -130,17 +131,18 @@ def read_source_health(spark: SparkSession, out: str) -> DataFrame:
     return source_health(read_dedup(spark, out))
 
 
-def start_distinct_words(feed: DataFrame, out: str, checkpoint: str, rsd: float = 0.01,
+def start_distinct_words(feed: DataFrame, out: str, checkpoint: str,
                          trigger: dict | None = AVAILABLE_NOW) -> StreamingQuery:
-    """Per-source HyperLogLog++ vocabulary estimate; state is one sketch per source."""
+    """Per-source HyperLogLog sketch of the vocabulary; the state is one
+    fixed-size sketch per source, and the table keeps the mergeable sketch."""
     exploded = feed.select("source", F.explode(tokens(F.col("line"))).alias("word"))
-    sketch = exploded.groupBy("source").agg(
-        F.approx_count_distinct("word", rsd).cast("double").alias("distinct_estimate"))
-    return _start(sketch, checkpoint, "update", trigger, foreach=changelog(out))
+    sketches = exploded.groupBy("source").agg(distinct_sketch(F.col("word")).alias("sketch"))
+    return _start(sketches, checkpoint, "update", trigger, foreach=changelog(out))
 
 
 def read_distinct_words(spark: SparkSession, out: str) -> DataFrame:
-    return read_changelog(spark, out, ["source"], "source STRING, distinct_estimate DOUBLE")
+    table = read_changelog(spark, out, ["source"], "source STRING, sketch BINARY")
+    return table.select("source", distinct_estimate(F.col("sketch")).alias("distinct_estimate"))
 
 
 # ---- row-level outputs -------------------------------------------------------------
