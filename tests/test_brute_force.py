@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from tests import reference as R
+from tests import brute as R
 from wordmill.plans import corpus, feed, files
 
 SCALES = ["sf0.001", "odd"]
