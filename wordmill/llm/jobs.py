@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordmill.llm import contamination, language, mixing, secrets, simhash
+from wordmill.llm import contamination, html_text, language, metric_tree, mixing, passages, resampling, secrets, simhash, toxicity
 from wordmill.sources.tables import read_table
 
 
@@ -62,3 +62,38 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     base = F.filter("secrets", lambda s: s["kind"] < len(secrets.BASE_PATTERNS))
     return found.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"),
                         listed(F.col("secrets")).alias("spans"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is toxic, learned from four fifths of the labels."""
+    held = held_out(F.col("doc_id"), 5, 0)
+    labels = read_table(spark, folder, "labels").where(~held)
+    scored = toxicity.score_toxicity(read_table(spark, folder, "documents"), labels)
+    return scored.select("doc_id", held.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def quality_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """A sample of documents that leans towards those labelled as good.
+
+    As many documents are selected as are good among the labelled ones.
+    """
+    labels = read_table(spark, folder, "labels").where(F.col("quality").isin(0, 1))
+    share = labels.agg(F.avg("quality")).first()[0]
+    return resampling.resample(read_table(spark, folder, "documents"), labels.where("quality = 1"), share or 0.0)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each web page."""
+    pages = html_text.extract_text(read_table(spark, folder, "pages").select("page_id", "url", "html"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The five most similar other vectors of every fiftieth embedding."""
+    return metric_tree.top_products(read_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def unrepeated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without passages from earlier documents."""
+    left = passages.remove_repeats(read_table(spark, folder, "documents"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))

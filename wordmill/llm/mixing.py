@@ -78,12 +78,14 @@ def keep_rates(cells: DataFrame, keep_share: float) -> DataFrame:
     the cell.  Rates follow weight per token, up to 1, and keep ``keep_share`` of
     all tokens on average."""
     ratio = F.col("weight") / F.col("tokens")
-    scales = [1.05 ** i for i in range(-200, 400)]
-    row = cells.agg(F.sum("tokens").alias("all"), F.array(*(
-        F.sum(F.least(F.lit(1.0), ratio * s) * F.col("tokens")) for s in scales)).alias("kept")).first()
-    wanted = keep_share * (row["all"] or 0)
-    scale = next((s for s, kept in zip(scales, row["kept"]) if kept is not None and kept >= wanted), scales[-1])
-    return cells.withColumn("rate", F.least(F.lit(1.0), ratio * scale)).drop("weight", "tokens")
+    wanted = keep_share * (cells.agg(F.sum("tokens")).first()[0] or 0)
+    low, high = -50.0, 50.0
+    for _ in range(6):
+        powers = [low + (high - low) * i / 16 for i in range(17)]
+        kept = cells.agg(*(F.sum(F.least(F.lit(1.0), ratio * 2.0 ** x) * F.col("tokens")) for x in powers)).first()
+        above = next((i for i, tokens in enumerate(kept) if tokens is not None and tokens >= wanted), 16)
+        low, high = powers[max(above - 1, 0)], powers[max(above, 1)]
+    return cells.withColumn("rate", F.least(F.lit(1.0), ratio * 2.0 ** high)).drop("weight", "tokens")
 
 
 def mix(documents: DataFrame, dimensions: dict[str, Column], targets: dict[str, DataFrame] | None = None,

@@ -14,15 +14,25 @@ def mix(values: np.ndarray) -> np.ndarray:
     return (values ^ (values >> _SHIFT)) * np.uint64(0xD6E8FEB86659FD93)
 
 
-def word_spans(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Start and end (exclusive) of each run of bytes other than U+0020 and
-    U+0009..U+000D."""
-    inside = np.zeros(len(data) + 2, dtype=np.int8)
-    inside[1:-1] = (data != 32) & ((data < 9) | (data > 13))
-    edges = np.diff(inside)
+def spans(inside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end (exclusive) of each run of true values."""
+    edges = np.diff(np.concatenate(([0], inside.astype(np.int8), [0])))
     return np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
 
 
+def word_spans(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Runs of bytes other than U+0020 and U+0009..U+000D."""
+    return spans((data != 32) & ((data < 9) | (data > 13)))
+
+
+def letter_words(text: str | None) -> np.ndarray:
+    """Hashes of the runs of letters in ``text``, with A-Z in lower case.  All
+    characters from U+0080 on count as letters."""
+    data = np.frombuffer((text or "").encode().lower(), dtype=np.uint8)
+    starts, ends = spans((data >= 128) | ((data >= 97) & (data <= 122)))
+    return hash_spans(data, starts, ends)
+
+
 def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each span ``data[start:end]``; spans don't overlap."""
     if len(starts) == 0:
