@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from wordmill.session import fresh_folder
 
+# Narrow tables (a key and a few numbers) of up to so many rows are sent to every task.
+BROADCAST_ROWS = 1_000_000
+
 
 def materialise(frame: DataFrame, label: str) -> DataFrame:
     """Write ``frame`` to the shared scratch folder and read it back.
@@ -19,6 +22,15 @@ def materialise(frame: DataFrame, label: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def sent_to_all(keys: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
+    """``keys``, written out, and marked for broadcast if it has few enough rows.
+
+    A join with more rows than that is left to the planner.
+    """
+    keys = materialise(keys, "keys")
+    return F.broadcast(keys) if keys.count() <= limit else keys
+
+
 def _smallest(links: DataFrame) -> DataFrame:
     return links.groupBy("node").agg(F.min("other").alias("low"))
 

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wordmill.llm.components import materialise
+from wordmill.llm.components import materialise, sent_to_all
 from wordmill.llm.wordhash import hash_spans, run_hashes, word_spans
 
 WINDOW_WORDS = 50
@@ -159,9 +159,18 @@ class SuffixAutomaton:
             yield length
 
 
-def remove_known(text: str | None, known: list[str] | None, window: int) -> tuple[int, int, str]:
+def whole_copies(documents: DataFrame) -> DataFrame:
+    """The keys of documents whose whole text a document with a smaller key has."""
+    digests = documents.where("text is not null").select("key", F.unhex(F.md5("text")).alias("digest"))
+    first = digests.groupBy("digest").agg(F.min("key").alias("first"), F.max("key").alias("last")).where("first < last")
+    return digests.join(first, "digest").where("first < key").select("key").distinct()
+
+
+def remove_known(text: str | None, known: list[str] | None, is_copy: bool, window: int) -> tuple[int, int, str]:
     """Number of words, number of removed words, and the text that is left."""
     words = (text or "").encode().split()
+    if is_copy and len(words) >= window:
+        return len(words), len(words), ""
     if known is None or not len(known):
         return len(words), 0, b" ".join(words).decode()
     automaton = SuffixAutomaton()
@@ -179,15 +188,17 @@ def remove_known(text: str | None, known: list[str] | None, window: int) -> tupl
 def remove_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text", window: int = WINDOW_WORDS) -> DataFrame:
     """``key, n_words, n_removed, text`` of every document.
 
-    Keys are whole numbers.  Words are runs of characters other than ASCII white
+    Keys are whole numbers, and rows that repeat a key hold the same text.  Words are runs of characters other than ASCII white
     space; those left are joined by single spaces.  All windows are judged on the
-    texts as given.  Null and empty texts have no words; rows that repeat a key
-    don't count as earlier documents for each other.
+    texts as given.  Null and empty texts have no words.
     """
     own = documents.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
-    passages = materialise(repeated_passages(own, window), "passages")
+    copies = sent_to_all(whole_copies(own))
+    # A copy holds no passage that its original lacks, so only originals are compared.
+    originals = own.join(copies, "key", "left_anti")
+    passages = materialise(repeated_passages(originals, window), "passages")
     wanted = passages.select("first_key", "first_start", "words").distinct()
-    asked = wanted.groupBy("first_key").agg(F.collect_list(F.struct("first_start", "words")).alias("asked"))
+    asked = sent_to_all(wanted.groupBy("first_key").agg(F.collect_list(F.struct("first_start", "words")).alias("asked")))
 
     @F.pandas_udf("array<string>")
     def cut(texts: pd.Series, lists: pd.Series) -> pd.Series:
@@ -197,15 +208,21 @@ def remove_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text"
             out.append([b" ".join(words[p["first_start"]:p["first_start"] + p["words"]]).decode() for p in places])
         return pd.Series(out, dtype=object)
 
-    first = own.where("text is not null").join(asked, F.col("key") == F.col("first_key"))
-    texts = first.select("first_key", F.explode(F.arrays_zip("asked", cut("text", "asked").alias("passage"))).alias("p")).select(
-        "first_key", "p.asked.first_start", "p.asked.words", "p.passage")
+    texts = (own.join(asked, F.col("key") == F.col("first_key"))
+             .select("first_key", F.explode(F.arrays_zip("asked", cut("text", "asked").alias("passage"))).alias("p"))
+             .select("first_key", "p.asked.first_start", "p.asked.words", "p.passage"))
     known = (passages.join(texts, ["first_key", "first_start", "words"])
              .groupBy("key").agg(F.collect_set("passage").alias("known")))
 
     @F.pandas_udf("n_words long, n_removed long, text string")
-    def left(texts: pd.Series, lists: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([remove_known(t, k, window) for t, k in zip(texts, lists)], columns=["n_words", "n_removed", "text"])
-
-    return own.join(known, "key", "left").select("key", left("text", "known").alias("left")).select(
+    def left(texts: pd.Series, lists: pd.Series, is_copy: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([remove_known(*row, window) for row in zip(texts, lists, is_copy)],
+                            columns=["n_words", "n_removed", "text"])
+
+    # Only the texts of documents with known passages move to where the passages are.
+    touched = sent_to_all(passages.select("key").distinct())
+    changed = own.join(touched, "key", "left_semi").join(known, "key").select("key", "text", "known", F.lit(False).alias("is_copy"))
+    others = (own.join(touched, "key", "left_anti").join(copies.withColumn("copy", F.lit(True)), "key", "left")
+              .select("key", "text", F.lit(None).cast("array<string>").alias("known"), F.coalesce("copy", F.lit(False)).alias("is_copy")))
+    return changed.unionByName(others).select("key", left("text", "known", "is_copy").alias("left")).select(
         F.col("key").alias(key), "left.*")
