@@ -87,7 +87,8 @@ def repeated_windows(documents: DataFrame, window: int) -> DataFrame:
     first = (places.groupBy("hash").agg(F.min(F.struct("key", "start")).alias("first"), F.max("key").alias("last"))
              .where("first.key < last")
              .select("hash", F.col("first.key").alias("first_key"), F.col("first.start").alias("first_start")))
-    return places.join(first, "hash").where("first_key < key").drop("hash")
+    # Written out, so that Spark can split the join where one window is very common.
+    return places.join(materialise(first, "first"), "hash").where("first_key < key").drop("hash")
 
 
 def repeated_passages(documents: DataFrame, window: int) -> DataFrame:
