@@ -46,7 +46,8 @@ def token_count(text: Column) -> Column:
 def tempered_targets(cells: DataFrame, dimension: str, power: float = TARGET_POWER) -> DataFrame:
     """``value, share``: shares in proportion to a power of the token counts."""
     sums = cells.groupBy(F.col(dimension).alias("value")).agg(F.pow(F.sum("tokens").cast("double"), F.lit(power)).alias("raw"))
-    return sums.join(sums.agg(F.sum("raw").alias("all")), F.lit(True)).select("value", (F.col("raw") / F.col("all")).alias("share"))
+    total = sums.agg(F.sum("raw")).first()[0]
+    return materialise(sums.select("value", (F.col("raw") / F.lit(total)).alias("share")), "targets")
 
 
 def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = TOLERANCE,

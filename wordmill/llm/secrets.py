@@ -116,7 +116,8 @@ def find_secrets(documents: DataFrame, ratios: list[float], text: str = "text",
     spans.
     """
     whole = F.coalesce(F.col(text), F.lit(""))
-    table = F.lit(ratios)
+    # As one text that the planner turns into an array once; an array of literals is slow to plan.
+    table = F.split(F.lit(",".join(map(repr, ratios))), ",").cast("array<double>")
 
     def keep(kind: str) -> Column:
         pattern, least, group = BASE_PATTERNS[kind]
