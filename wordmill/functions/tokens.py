@@ -8,7 +8,7 @@ Two word definitions are used throughout:
 * a *letter word* is a maximal run of Unicode letters, marks and numbers
   (general categories L, M and N); everything else separates words.
 
-Both are Java regular expressions evaluated by ``regexp_extract_all``, so
+Both are Java regular expressions evaluated by built-in functions, so
 tokenization stays inside whole-stage code generation.  The character class
 is spelled out instead of using ``\\s``, whose meaning differs between regex
 engines (vertical tab in particular).
@@ -29,10 +29,17 @@ TOKEN_PATTERN = r"[^ \t\n\x0B\f\r]+"
 # A letter word: one or more Unicode letters, marks or numbers.
 WORD_PATTERN = r"[\p{L}\p{M}\p{N}]+"
 
+# What lies between the matches of the two patterns.  Splitting there gives the same
+# words as matching them, several times as fast.
+_BETWEEN = {TOKEN_PATTERN: r"[ \t\n\x0B\f\r]+", WORD_PATTERN: r"[^\p{L}\p{M}\p{N}]+"}
+
 
 def tokens(text: Column, pattern: str = TOKEN_PATTERN) -> Column:
     """Array of the matches of ``pattern`` in ``text``; null for null text."""
-    return F.regexp_extract_all(text, F.lit(pattern), 0)
+    separators = _BETWEEN.get(pattern)
+    if separators is None:
+        return F.regexp_extract_all(text, F.lit(pattern), 0)
+    return F.array_remove(F.split(text, separators), "")
 
 
 def letter_words(text: Column) -> Column:

@@ -38,6 +38,15 @@ def last_commit(spark: SparkSession, root: str) -> tuple[int, str | None] | None
     return None if row is None else (int(row["version"]), row["label"])
 
 
+def committed_labels(spark: SparkSession, root: str) -> list[str]:
+    """The labels of all commits, oldest first."""
+    try:
+        log = spark.read.schema(COMMIT_SCHEMA).parquet(_log(root))
+    except AnalysisException:
+        return []
+    return [row["label"] for row in log.orderBy("version").select("label").collect()]
+
+
 def read_part(spark: SparkSession, root: str, version: int, part: str) -> DataFrame:
     row = _entry(spark, root, version)
     if row is None:

@@ -30,21 +30,17 @@ def message_order() -> list[Column]:
             F.col("event_time")]
 
 
-def messages(feed: DataFrame, last_batch: bool = False) -> DataFrame:
-    """One row per message: its first row, unchanged, plus ``copies``
-    (and ``last_batch``, the latest batch holding a copy, when asked).
+def messages(feed: DataFrame) -> DataFrame:
+    """One row per message: its first row, unchanged, plus ``copies``.
 
     A single aggregation keyed on ``(source, seq)``; copies are merged before
     the shuffle, so even a message repeated very many times costs one row per
     task.  On a stream this is a stateful aggregation whose state is the
     message table itself.
     """
-    extra = [F.count(F.lit(1)).alias("copies")]
-    if last_batch:
-        extra.append(F.max("batch_id").alias("last_batch"))
     table = first_struct(feed, MESSAGE_KEY, message_order(),
-                         payload=["batch_id", "event_time", "arrival_time", "line"], extra=extra)
-    return table.select(*FEED_COLUMNS, "copies", *(["last_batch"] if last_batch else []))
+                         payload=["batch_id", "event_time", "arrival_time", "line"], extra=[F.count(F.lit(1)).alias("copies")])
+    return table.select(*FEED_COLUMNS, "copies")
 
 
 def message_key_text(source: Column | None = None, seq: Column | None = None) -> Column:

@@ -53,7 +53,10 @@ def top_k(counts: DataFrame, k: int, by: Sequence[str] = (), count_col: str = "n
     group limit before the shuffle: each task forwards at most ``k`` rows per
     group, so even a group holding most of the rows stays small.
     """
-    order = Window.partitionBy(*by).orderBy(F.col(count_col).desc(), F.col(word_col).asc())
+    ranking = [F.col(count_col).desc(), F.col(word_col).asc()]
+    if not by:  # the window below would take all words to one task
+        counts = counts.orderBy(*ranking).limit(k)
+    order = Window.partitionBy(*by).orderBy(*ranking)
     ranked = counts.withColumn("rank", F.row_number().over(order))
     return ranked.where(F.col("rank") <= k).select(
         *by, F.col("rank").cast("int").alias("rank"), word_col, count_col)
@@ -62,18 +65,13 @@ def top_k(counts: DataFrame, k: int, by: Sequence[str] = (), count_col: str = "n
 def bigram_count(df: DataFrame, text_col: str = "text", pattern: str = TOKEN_PATTERN) -> DataFrame:
     """``(first, second, n)``: adjacent token pairs within each text.
 
-    Pairs are built per row with a higher-order function over the token array,
-    so they never span two texts and no join is needed.
+    Pairs are built per row by shifting the token array against itself, they never span two texts and no join is needed.
     """
-    words = F.col("_words")
-    pair_count = F.greatest(F.size(words) - 1, F.lit(0))
-    pairs = F.transform(
-        F.slice(words, 1, pair_count),
-        lambda first, i: F.struct(first.alias("first"), F.element_at(words, i + 2).alias("second")))
     tokenized = df.where(F.col(text_col).isNotNull()).select(tokens(F.col(text_col), pattern).alias("_words"))
-    exploded = tokenized.select(F.explode(pairs).alias("pair"))
-    return (exploded.select("pair.first", "pair.second")
-            .groupBy("first", "second").agg(F.count(F.lit(1)).alias("n")))
+    pair_count = F.greatest(F.size("_words") - 1, F.lit(0))
+    pairs = F.arrays_zip(F.slice("_words", 1, pair_count).alias("first"), F.slice("_words", 2, pair_count).alias("second"))
+    exploded = tokenized.select(F.inline(pairs))
+    return exploded.groupBy("first", "second").agg(F.count(F.lit(1)).alias("n"))
 
 
 def word_doc_frequency(df: DataFrame, doc_col: str, text_col: str = "text",

@@ -11,7 +11,7 @@ from wordmill.functions.tokens import is_space_or_tab, tokens
 from wordmill.operators import files as FL
 from wordmill.operators import versions as V
 from wordmill.operators import words as W
-from wordmill.operators.commits import commit, last_commit, read_part
+from wordmill.operators.commits import commit, committed_labels, last_commit, read_part
 from wordmill.operators.feed import utc_day
 from wordmill.operators.sampling import sample_rows
 from wordmill.session import fresh_folder
@@ -170,28 +170,31 @@ def incremental_file_word_merge(spark: SparkSession, folder: str, table_root: st
                                 max_runs: int | None = None) -> DataFrame:
     """Keep ``(path, word, n, file_id)`` current, one listing day per run.
 
-    Each run takes the listing rows of the next day (by ``listed_at``, UTC)
-    after the last committed one, folds them in and commits the new state
-    under ``table_root``; a restarted job resumes after the last commit.
+    Each run takes the listing rows of one day (by ``listed_at``, UTC), folds
+    them in and commits the new state under ``table_root``, with the day and its
+    number of rows.  A day is due if it has more rows than at its last commit, so
+    files listed late, on a committed or an older day, are folded in too; newer
+    versions win in any order of days.
     ``max_runs`` caps the days processed by this call (a scheduler would
     call it with 1 once a day); by default it catches up on every day.
     """
     root = table_root or fresh_folder(spark, "path-words")
     listing = _listing(spark, folder).withColumn("_day", utc_day(F.col("listed_at")))
-    days = sorted(r["_day"].isoformat() for r in listing.select("_day").distinct().collect())
+    done = dict(label.split("/") for label in committed_labels(spark, root))
+    counts = sorted((r["_day"].isoformat(), r["count"]) for r in listing.groupBy("_day").count().collect())
+    days = [(day, n) for day, n in counts if str(n) != done.get(day)]
     previous = last_commit(spark, root)
     current = words = None
     version = 0 if previous is None else previous[0] + 1
     if previous is not None:
         current = read_part(spark, root, previous[0], "current")
         words = read_part(spark, root, previous[0], "words")
-        days = [d for d in days if d > previous[1]]
     if max_runs is not None:
         days = days[:max_runs]
-    for day in days:
+    for day, n in days:
         batch = listing.where(F.col("_day") == F.lit(day).cast("date")).drop("_day")
         current, words, cached = merge_path_words(current, words, batch)
-        written = commit(spark, root, {"current": current, "words": words}, label=day, version=version)
+        written = commit(spark, root, {"current": current, "words": words}, label=f"{day}/{n}", version=version)
         for frame in cached:
             frame.unpersist()
         current = spark.read.parquet(f"{written}/current")

@@ -63,6 +63,9 @@ def scratch_root(spark: SparkSession) -> str:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
         path = _fallback_root
+        master = spark.sparkContext.master
+        if path and not master.startswith("local"):
+            raise RuntimeError(f"spark.checkpoint.dir is not set, and executors of {master} may not reach {path}")
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder that every "

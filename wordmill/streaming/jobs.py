@@ -14,12 +14,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from wordmill.functions.estimates import distinct_estimate, distinct_sketch
 from wordmill.functions.tokens import is_blank, tokens
 from wordmill.operators import feed as FD
 from wordmill.operators import words as W
+from wordmill.operators.dedup import first_rows
 from wordmill.plans.feed import TEN_MINUTES, quarantined, sampled_feed, source_health
 from wordmill.streaming.sinks import changelog, read_changelog, read_epochs, write_epoch
 
@@ -46,50 +46,48 @@ def run_until_caught_up(queries: StreamingQuery | list[StreamingQuery]) -> None:
 
 # ---- the message ledger ---------------------------------------------------------
 
-def _prior_high(spark: SparkSession, progress: str, epoch_id: int) -> int | None:
-    """Highest batch processed by the epochs before ``epoch_id``."""
-    try:
-        done = spark.read.schema("high BIGINT, epoch BIGINT").parquet(progress)
-    except AnalysisException:
-        return None
-    return done.where(F.col("epoch") < epoch_id).agg(F.max("high")).first()[0]
+DEDUP_SCHEMA = ("source STRING, seq BIGINT, batch_id BIGINT, event_time TIMESTAMP, "
+                "arrival_time TIMESTAMP, line STRING, copies BIGINT")
 
 
 def start_message_ledger(feed: DataFrame, out: str, checkpoint: str,
-                         derived: dict[str, Callable[[DataFrame], DataFrame]] | None = None,
+                         counted: dict[str, Callable[[DataFrame], DataFrame]] | None = None,
                          trigger: dict | None = AVAILABLE_NOW) -> StreamingQuery:
     """Keep the message table (first copy plus ``copies``) current.
 
     A stateful aggregation keyed on ``(source, seq)`` picks the first copy
-    exactly, whatever the batching, and emits every message touched in an
-    epoch.  Each epoch writes those rows to ``out/messages`` (a changelog) and
-    finds the messages that are new: since the feed is read in arrival order,
-    a message is new exactly when its first copy lies in a batch after the
-    highest batch of earlier epochs.  Each ``derived`` function turns the new
-    messages into this epoch's partial result, written to ``out/<name>``.
-    Each output is written once per epoch (a replay keeps a completed write)
-    and the progress record is written last, so a replayed epoch ends with
-    the same files.
+    exactly, whatever the order and the split of the files, and emits every
+    message touched in an epoch to ``out/messages`` (a changelog).  Each
+    ``counted`` function turns messages into rows with a count ``n``, written to
+    ``out/<name>``: those of new messages, and where a late copy comes before the
+    one counted so far, the new rows and the old ones with ``-n``.  Only messages
+    with several copies are looked up in earlier epochs.  Each output is written
+    once per epoch; a replay keeps a completed write.
     """
-    derived = derived or {}
+    counted = counted or {}
 
     def write(updates: DataFrame, epoch_id: int) -> None:
         spark = updates.sparkSession
-        prior = _prior_high(spark, f"{out}/progress", epoch_id)
         touched = spark.read.parquet(write_epoch(updates, f"{out}/messages", epoch_id))
-        new = touched if prior is None else touched.where(F.col("batch_id") > F.lit(prior))
-        for name, fn in derived.items():
-            write_epoch(fn(new.drop("last_batch")), f"{out}/{name}", epoch_id)
-        high = touched.agg(F.max("last_batch")).first()[0]
-        known = [v for v in (prior, high) if v is not None]
-        write_epoch(spark.createDataFrame([(max(known) if known else None,)], "high BIGINT"),
-                    f"{out}/progress", epoch_id)
-
-    return _start(FD.messages(feed, last_batch=True), checkpoint, "update", trigger, foreach=write)
-
-
-DEDUP_SCHEMA = ("source STRING, seq BIGINT, batch_id BIGINT, event_time TIMESTAMP, "
-                "arrival_time TIMESTAMP, line STRING, copies BIGINT")
+        if not counted:
+            return
+        repeated = touched.where("copies > 1")
+        log = read_epochs(spark, f"{out}/messages", DEDUP_SCHEMA).where(F.col("epoch") < epoch_id)
+        before = first_rows(log.join(repeated.select(*FD.MESSAGE_KEY), FD.MESSAGE_KEY, "left_semi"),
+                            FD.MESSAGE_KEY, [F.col("epoch").desc()]).select(*FD.FEED_COLUMNS)
+        # Copies that tie with the counted one in every column change nothing.
+        now = touched.select(*FD.FEED_COLUMNS)
+        known = before.select(*(F.col(c).alias(f"_{c}") for c in FD.FEED_COLUMNS))
+        same_key = [F.col(c) == F.col(f"_{c}") for c in FD.MESSAGE_KEY]
+        same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in FD.FEED_COLUMNS]
+        added = now.join(known, [*same_key, *same], "left_anti")
+        dropped = known.join(now, [*same_key, *same], "left_anti").select(
+            *(F.col(f"_{c}").alias(c) for c in FD.FEED_COLUMNS))
+        for name, count in counted.items():
+            rows = count(added).unionByName(count(dropped).withColumn("n", -F.col("n")))
+            write_epoch(rows, f"{out}/{name}", epoch_id)
+
+    return _start(FD.messages(feed), checkpoint, "update", trigger, foreach=write)
 
 
 def start_dedup(feed: DataFrame, out: str, checkpoint: str,
@@ -111,13 +109,13 @@ def start_word_count(feed: DataFrame, out: str, checkpoint: str, by: tuple[str,
     epoch adds the counts of its new messages."""
     def counts(new: DataFrame) -> DataFrame:
         return W.word_count(new, "line", by=list(by))
-    return start_message_ledger(feed, out, checkpoint, derived={"counts": counts}, trigger=trigger)
+    return start_message_ledger(feed, out, checkpoint, counted={"counts": counts}, trigger=trigger)
 
 
 def read_word_count(spark: SparkSession, out: str, by: tuple[str, ...] = ()) -> DataFrame:
     schema = ", ".join([f"{c} STRING" for c in by] + ["word STRING", "n BIGINT"])
     parts = read_epochs(spark, f"{out}/counts", schema)
-    return parts.groupBy(*by, "word").agg(F.sum("n").cast("long").alias("n"))
+    return parts.groupBy(*by, "word").agg(F.sum("n").cast("long").alias("n")).where("n > 0")
 
 
 def start_source_health(feed: DataFrame, out: str, checkpoint: str,
