@@ -27,6 +27,7 @@ QUERIES_PER_BLOCK = 512
 ROUTING_OBJECTS = 256
 
 PAGE = "page int, ids binary, vectors binary"
+NODE = PAGE + ", centre binary, radii binary, parents binary"
 
 
 def usable(vector: Column) -> Column:
@@ -55,9 +56,13 @@ def distances(vectors: np.ndarray, centre: np.ndarray) -> np.ndarray:
     return np.sqrt(((vectors - centre).astype(np.float64) ** 2).sum(axis=-1))
 
 
-def build_leaves(vectors: np.ndarray) -> tuple[np.ndarray, list[np.ndarray], np.ndarray, np.ndarray]:
-    """The page's routing object, and the rows, the covering radius and the
-    distance to that object of each leaf.  A leaf's first row is its own routing object."""
+def build_node(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """A page's order of rows, routing object, and the covering radius and the
+    distance to that object of each leaf.
+
+    In this order every ``LEAF_VECTORS`` rows are a leaf, and the first of them is the
+    leaf's own routing object.
+    """
     centre = vectors[distances(vectors, vectors.mean(axis=0)).argmin()]
     rest, leaves = np.arange(len(vectors)), []
     while len(rest):
@@ -66,12 +71,12 @@ def build_leaves(vectors: np.ndarray) -> tuple[np.ndarray, list[np.ndarray], np.
         leaves.append(rest[near[:LEAF_VECTORS]])
         rest = rest[near[LEAF_VECTORS:]]
     radii = np.array([distances(vectors[rows], vectors[rows[0]]).max() for rows in leaves])
-    return centre, leaves, radii, distances(vectors[[rows[0] for rows in leaves]], centre)
+    return np.concatenate(leaves), centre, radii, distances(vectors[[rows[0] for rows in leaves]], centre)
 
 
-def search_page(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int) -> pd.DataFrame:
+def search_page(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, centre: np.ndarray,
+                radii: np.ndarray, parents: np.ndarray, k: int) -> pd.DataFrame:
     """The ``k`` best vectors of a page for each query, ties to smaller ids."""
-    centre, leaves, radii, parents = build_leaves(vectors)
     lengths = np.sqrt((queries.astype(np.float64) ** 2).sum(axis=1))
     # Half a unit more than any rounding error: products are whole numbers.
     bounds = products(queries, centre[None, :]) + lengths[:, None] * (parents + radii)[None, :] * (1 + 1e-12) + 0.5
@@ -79,17 +84,17 @@ def search_page(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vec
     best = np.full((len(queries), k), lowest)
     best_ids = np.full((len(queries), k), np.iinfo(np.int64).max)
     for leaf in np.argsort(-bounds.max(axis=0), kind="stable"):
-        rows = leaves[leaf]
+        rows = slice(leaf * LEAF_VECTORS, (leaf + 1) * LEAF_VECTORS)
         open_ = np.flatnonzero(bounds[:, leaf] >= best[:, -1])
         if len(open_):
-            own = products(queries[open_], vectors[rows[:1]])[:, 0] + lengths[open_] * radii[leaf] * (1 + 1e-12) + 0.5
+            own = products(queries[open_], vectors[rows][:1])[:, 0] + lengths[open_] * radii[leaf] * (1 + 1e-12) + 0.5
             open_ = open_[own >= best[open_, -1]]
         if not len(open_):
             continue
         scores = products(queries[open_], vectors[rows])
         scores[query_ids[open_][:, None] == ids[rows][None, :]] = lowest
         scores = np.hstack((best[open_], scores))
-        candidates = np.hstack((best_ids[open_], np.broadcast_to(ids[rows], (len(open_), len(rows)))))
+        candidates = np.hstack((best_ids[open_], np.broadcast_to(ids[rows], (len(open_), len(ids[rows])))))
         order = np.lexsort((candidates, ~scores), axis=1)[:, :k]
         best[open_] = np.take_along_axis(scores, order, axis=1)
         best_ids[open_] = np.take_along_axis(candidates, order, axis=1)
@@ -103,14 +108,20 @@ def nearest(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return ((c ** 2).sum(axis=1)[None, :] - 2 * v @ c.T).argmin(axis=1)
 
 
-def packed(rows: DataFrame, page: Column, width: int) -> DataFrame:
-    """One row per page with its ids and vectors as bytes."""
+def packed(rows: DataFrame, page: Column, width: int, tree: bool = False) -> DataFrame:
+    """One row per page with its ids and vectors as bytes, and for a page of the
+    ``tree`` what ``build_node`` finds, so that this is done once for all queries."""
     def pack(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values("id")
-        return pd.DataFrame({"page": [group["page"].iloc[0]], "ids": [group["id"].to_numpy(dtype=np.int64).tobytes()],
-                             "vectors": [as_matrix(group["v"], width).tobytes()]})
+        ids, vectors = group["id"].to_numpy(dtype=np.int64), as_matrix(group["v"], width)
+        node = {}
+        if tree:
+            order, centre, radii, parents = build_node(vectors)
+            ids, vectors = ids[order], vectors[order]
+            node = {"centre": [centre.tobytes()], "radii": [radii.tobytes()], "parents": [parents.tobytes()]}
+        return pd.DataFrame({"page": [group["page"].iloc[0]], "ids": [ids.tobytes()], "vectors": [vectors.tobytes()], **node})
 
-    return rows.select(page.cast("int").alias("page"), "id", "v").groupBy("page").applyInPandas(pack, PAGE)
+    return rows.select(page.cast("int").alias("page"), "id", "v").groupBy("page").applyInPandas(pack, NODE if tree else PAGE)
 
 
 def top_products(vectors: DataFrame, is_query: Column, k: int = 5, key: str = "vec_id", vector: str = "embedding",
@@ -144,7 +155,7 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 5, key: str = "v
         first += parts
     numbers = rows.sparkSession.createDataFrame(pages, "node int, first int, parts int")
     index = packed(routed.join(F.broadcast(numbers), "node"),
-                   F.col("first") + F.pmod(F.xxhash64("id"), F.col("parts")), width)
+                   F.col("first") + F.pmod(F.xxhash64("id"), F.col("parts")), width, tree=True)
     blocks = max(1, -(-asked // QUERIES_PER_BLOCK))
     queries = packed(rows.where("q"), F.pmod(F.xxhash64("id"), F.lit(blocks)), width)
     sent = queries.select(F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"),
@@ -153,8 +164,9 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 5, key: str = "v
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row in batch.itertuples():
-                q, v = (np.frombuffer(x, dtype=np.int64).reshape(-1, width) for x in (row.queries, row.vectors))
-                yield search_page(np.frombuffer(row.query_ids, np.int64), q, np.frombuffer(row.ids, np.int64), v, k)
+                q, v, centre = (np.frombuffer(x, np.int64).reshape(-1, width) for x in (row.queries, row.vectors, row.centre))
+                yield search_page(np.frombuffer(row.query_ids, np.int64), q, np.frombuffer(row.ids, np.int64), v, centre[0],
+                                  np.frombuffer(row.radii), np.frombuffer(row.parents), k)
 
     found = index.join(sent, "page").mapInPandas(search, "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
