@@ -57,7 +57,7 @@ def messages(rows: list[dict]) -> list[dict]:
     best = {}
     for r in rows:
         key = (r["arrival_time"], r["batch_id"], r["line"] is None, r["line"] or "",
-               r["event_time"] is not None, r["event_time"] or 0)
+               r["event_time"] is None, r["event_time"] or 0)
         k = (r["source"], r["seq"])
         if k not in best or key < best[k][0]:
             best[k] = (key, r)

@@ -25,16 +25,15 @@ def first_rows(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> D
     return ranked.where(F.col("_first") == 1).drop("_first")
 
 
-def first_struct(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
-                 payload: Sequence[str], extra: Sequence[Column] = ()) -> DataFrame:
-    """One row per ``keys``: the smallest ``struct(order..., payload...)``.
-
-    ``order`` columns are ascending; wrap a column as ``isnull(c), c`` to put
-    nulls last.  Because ``min`` is an ordinary aggregate, further aggregates
-    (``extra``, e.g. a count of copies) come out of the same shuffle.  Partial
-    aggregation combines exact repeats before the shuffle.
+def first_struct(df: DataFrame, keys: Sequence[str], order: Sequence[str], extra: Sequence[Column] = ()) -> DataFrame:
+    """``(*keys, *order, ...)``: per key the row that is smallest by the columns
+    ``order``, nulls last in each.
+
+    Because ``min`` is an ordinary aggregate, further aggregates (``extra``, e.g. a
+    count of copies) come out of the same shuffle.  Partial aggregation combines
+    exact repeats before the shuffle.
     """
-    fields = [c.alias(f"_o{i}") for i, c in enumerate(order)] + [F.col(c).alias(c) for c in payload]
+    fields = [field for c in order for field in (F.col(c).isNull().alias(f"_no_{c}"), F.col(c))]
     agg = df.groupBy(*keys).agg(F.min(F.struct(*fields)).alias("_first"), *extra)
     extra_names = [c for c in agg.columns if c not in set(keys) | {"_first"}]
-    return agg.select(*keys, *[F.col(f"_first.{c}").alias(c) for c in payload], *extra_names)
+    return agg.select(*keys, *[F.col(f"_first.{c}").alias(c) for c in order], *extra_names)

@@ -4,7 +4,7 @@ A feed row is ``(source, seq, batch_id, event_time, arrival_time, line)``;
 ``(source, seq)`` names one message, which may arrive several times (exact
 repeats and later redeliveries).  A message is represented by its first
 row: smallest ``arrival_time``, then ``batch_id``, then ``line`` in binary
-order with nulls last.
+order, then ``event_time``, with nulls last in each.
 
 Event-time windows close one hour behind the latest event: for a row of
 arrival batch ``b`` the watermark is the greatest ``event_time`` over all
@@ -21,15 +21,10 @@ from wordmill.operators.dedup import first_struct
 
 FEED_COLUMNS = ["source", "seq", "batch_id", "event_time", "arrival_time", "line"]
 MESSAGE_KEY = ["source", "seq"]
+MESSAGE_ORDER = ["arrival_time", "batch_id", "line", "event_time"]
 WATERMARK_DELAY_MICROS = 3600 * 1_000_000
 
 
-def message_order() -> list[Column]:
-    """Sort order that puts a message's first row first."""
-    return [F.col("arrival_time"), F.col("batch_id"), F.col("line").isNull(), F.col("line"),
-            F.col("event_time")]
-
-
 def messages(feed: DataFrame) -> DataFrame:
     """One row per message: its first row, unchanged, plus ``copies``.
 
@@ -38,8 +33,7 @@ def messages(feed: DataFrame) -> DataFrame:
     task.  On a stream this is a stateful aggregation whose state is the
     message table itself.
     """
-    table = first_struct(feed, MESSAGE_KEY, message_order(),
-                         payload=["batch_id", "event_time", "arrival_time", "line"], extra=[F.count(F.lit(1)).alias("copies")])
+    table = first_struct(feed, MESSAGE_KEY, MESSAGE_ORDER, extra=[F.count(F.lit(1)).alias("copies")])
     return table.select(*FEED_COLUMNS, "copies")
 
 

@@ -7,13 +7,13 @@ Rows equal in ``file_id`` are copies of one version.
 Content is the wide column, so every operator here works out which versions
 it needs on the narrow columns first and only then touches the bytes:
 choosing current versions aggregates ``(path, file_id, modified_at)`` and
-semi-joins back, and per-file measures are computed before copies are
-dropped, so the bytes are never shuffled for deduplication.
+semi-joins back, so only current files' bytes are shuffled to drop copies, and
+per-file measures are computed before copies are dropped.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordmill.functions.text import decode_utf8, split_lines
@@ -41,6 +41,52 @@ def current_file_ids(listing: DataFrame) -> DataFrame:
     return latest.select("path", F.col("_v.file_id").alias("file_id"))
 
 
+def current_measures(listing: DataFrame, **measures: Column) -> DataFrame:
+    """``(path, file_id, ...)`` of current versions with values computed from each
+    row, such as a checksum of ``content``; the bytes themselves stay where they are."""
+    narrow = listing.select("path", "modified_at", "file_id", *(value.alias(name) for name, value in measures.items()))
+    latest = narrow.groupBy("path").agg(F.max(F.struct("modified_at", "file_id", *measures)).alias("_v"))
+    return latest.select("path", *(F.col(f"_v.{c}").alias(c) for c in ("file_id", *measures)))
+
+
+def duplicate_contents(listing: DataFrame) -> DataFrame:
+    """``(path, file_id, content_md5, byte_length, copies)``: current files whose
+    bytes are stored under several paths, ``copies`` paths in all."""
+    content = F.col("content")
+    current = current_measures(listing, content_md5=F.md5(content), byte_length=F.octet_length(content).cast("long"))
+    files = current.where(F.col("content_md5").isNotNull() & ~is_hidden(F.col("path")))
+    copies = files.groupBy("content_md5").agg(F.count(F.lit(1)).alias("copies")).where("copies > 1")
+    return files.join(copies, "content_md5").select("path", "file_id", "content_md5", "byte_length", "copies")
+
+
+def version_changes(listing: DataFrame) -> DataFrame:
+    """``(file_id, previous_file_id, path, lines_added, lines_removed, lines_kept)``
+    of each readable version against the one before it.
+
+    Lines count as often as they occur, wherever they stand in the file.
+    """
+    files = readable(listing)
+    order = Window.partitionBy("path").orderBy("modified_at", "file_id")
+    versions = files.select("path", "file_id", "modified_at").dropDuplicates(["file_id"])
+    pairs = versions.select("file_id", F.lag("file_id").over(order).alias("previous_file_id"), "path").where(
+        "previous_file_id IS NOT NULL")
+    sides = pairs.select(F.col("file_id").alias("pair"), F.inline(F.array(
+        F.struct(F.col("file_id").alias("file_id"), F.lit(True).alias("after")),
+        F.struct(F.col("previous_file_id").alias("file_id"), F.lit(False).alias("after")))))
+    compared = distinct_versions(files.join(sides.select("file_id"), "file_id", "left_semi"))
+    counts = file_lines(compared).groupBy("file_id", "line").agg(F.count(F.lit(1)).alias("n"))
+    lines = counts.join(sides, "file_id").groupBy("pair", "line").agg(
+        F.sum(F.when(F.col("after"), F.col("n")).otherwise(0)).alias("now"),
+        F.sum(F.when(F.col("after"), 0).otherwise(F.col("n"))).alias("before"))
+    changes = lines.groupBy(F.col("pair").alias("file_id")).agg(
+        F.sum(F.greatest(F.col("now") - F.col("before"), F.lit(0))).alias("lines_added"),
+        F.sum(F.greatest(F.col("before") - F.col("now"), F.lit(0))).alias("lines_removed"),
+        F.sum(F.least("now", "before")).alias("lines_kept"))
+    return pairs.join(changes, "file_id", "left").select(
+        "file_id", "previous_file_id", "path",
+        *(F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("lines_added", "lines_removed", "lines_kept")))
+
+
 def distinct_versions(listing: DataFrame) -> DataFrame:
     """One row per ``file_id`` (listing copies are identical)."""
     return listing.dropDuplicates(["file_id"])

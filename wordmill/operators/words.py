@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wordmill.functions.tokens import TOKEN_PATTERN, tokens
+from wordmill.functions.tokens import TOKEN_PATTERN, casefold_words, tokens
 
 
 def _words(text: str | Column, pattern: str | None, words: Column | None) -> Column:
@@ -91,3 +91,20 @@ def word_length_profile(df: DataFrame, text_col: str = "text",
     counts = word_count(df, text_col, pattern)
     return (counts.groupBy(F.length("word").cast("int").alias("length"))
             .agg(F.sum("n").alias("tokens"), F.count(F.lit(1)).alias("distinct_words")))
+
+
+def keywords(df: DataFrame, doc_col: str, text_col: str = "text", k: int = 10) -> DataFrame:
+    """``(doc_col, rank, word, tf, df, score)``: the ``k`` lower-cased letter words of
+    each document with the highest TF-IDF, ``tf * ln(documents / df)``.
+
+    Documents without words count nowhere.  Ties go to the word that is smaller in
+    binary order.
+    """
+    terms = word_count(df, words=casefold_words(F.col(text_col)), by=[doc_col])
+    spread = terms.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
+    documents = terms.agg(F.count_distinct(F.struct(doc_col))).scalar()
+    scored = terms.join(spread, "word").withColumn("documents", documents).withColumn(
+        "score", F.round(F.col("n") * F.log(F.col("documents") / F.col("df")), 6))
+    order = Window.partitionBy(doc_col).orderBy(F.desc("score"), "word")
+    ranked = scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return ranked.select(doc_col, "rank", "word", F.col("n").alias("tf"), "df", "score")

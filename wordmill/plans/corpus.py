@@ -150,3 +150,8 @@ def document_lines(spark: SparkSession, folder: str) -> DataFrame:
 def conversation_word_count_by_role(spark: SparkSession, folder: str) -> DataFrame:
     """``(role, word, n)`` over every conversation turn."""
     return W.word_count(read_table(spark, folder, "conversations"), by=["role"])
+
+
+def document_keywords(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten words that best tell each document from the others, by TF-IDF."""
+    return W.keywords(read_table(spark, folder, "documents"), "doc_id")

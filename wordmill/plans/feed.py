@@ -7,7 +7,7 @@ tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wordmill.functions.draws import uniform
@@ -50,10 +50,6 @@ def quarantined(feed: DataFrame) -> DataFrame:
     return checked.where(F.col("reason").isNotNull()).select("source", "seq", "batch_id", "arrival_time", "reason")
 
 
-def clean_rows(feed: DataFrame) -> DataFrame:
-    return feed.where(FD.quarantine_reason().isNull())
-
-
 def sampled_feed(feed: DataFrame, fraction: float = SAMPLE_FRACTION) -> DataFrame:
     """Rows whose message draw is below ``fraction``; copies go together."""
     return feed.where(uniform(FD.message_key_text(), SAMPLE_DRAW, SAMPLE_SEED) < F.lit(fraction))
@@ -120,14 +116,12 @@ def approx_top_words(spark: SparkSession, folder: str, share: float = 0.001) ->
     """``(word, n_estimate, total_tokens)``: words above ``share`` of all tokens.
 
     Counts are exact (a grouped count with partial aggregation), which is
-    within any error bound; the total is one global sum, fetched as a scalar
-    and applied as a literal threshold.
+    within any error bound; the total is a scalar subquery over them.
     """
-    msgs = _messages(spark, folder)
-    total = msgs.agg(F.sum(F.size(tokens(F.col("line"))))).first()[0] or 0
-    counts = W.word_count(msgs, "line")
-    return (counts.where(F.col("n") >= F.lit(share * total))
-            .select("word", F.col("n").alias("n_estimate"), F.lit(int(total)).cast("long").alias("total_tokens")))
+    counts = W.word_count(_messages(spark, folder), "line")
+    total = counts.agg(F.sum("n").cast("long")).scalar()
+    return (counts.withColumn("total_tokens", total).where(F.col("n") >= F.lit(share) * F.col("total_tokens"))
+            .select("word", F.col("n").alias("n_estimate"), "total_tokens"))
 
 
 def approx_distinct_words_by_source(spark: SparkSession, folder: str) -> DataFrame:
@@ -137,6 +131,61 @@ def approx_distinct_words_by_source(spark: SparkSession, folder: str) -> DataFra
         distinct_estimate(distinct_sketch(F.col("word"))).alias("distinct_estimate"))
 
 
+def trending_words(msgs: DataFrame, k: int = 20, days_before: int = 7) -> DataFrame:
+    """``(day, rank, word, n, n_before, score)``: per UTC event day the ``k``
+    lower-cased letter words whose share rose most against the days before.
+
+    The score is the log-likelihood ratio of the two counts.
+    """
+    words = msgs.where(F.col("event_time").isNotNull()).select(
+        FD.utc_day(F.col("event_time")).alias("day"), F.explode(casefold_words(F.col("line"))).alias("word"))
+    daily = words.groupBy("day", "word").agg(F.count(F.lit(1)).alias("n"))
+    number = F.unix_date("day")
+    # One row per day and word, then one per day.
+    before = Window.partitionBy("word").orderBy(number).rangeBetween(-days_before, -1)
+    all_before = Window.orderBy(number).rangeBetween(-days_before, -1)
+    totals = daily.groupBy("day").agg(F.sum("n").alias("total")).withColumn("total_before", F.sum("total").over(all_before))
+    n, n_before, total, total_before = (F.col(c) for c in ("n", "n_before", "total", "total_before"))
+    rising = (daily.withColumn("n_before", F.coalesce(F.sum("n").over(before), F.lit(0)).cast("long"))
+              .join(totals, "day").where(n * total_before > n_before * total))
+    share = (n + n_before) / (total + total_before)
+    earlier = F.when(n_before > 0, n_before * F.log(n_before / (total_before * share))).otherwise(0.0)
+    scored = rising.withColumn("score", F.round(2 * (n * F.log(n / (total * share)) + earlier), 6))
+    order = Window.partitionBy("day").orderBy(F.desc("score"), "word")
+    return (scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+            .select("day", "rank", "word", "n", "n_before", "score"))
+
+
+def trending_words_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 words per day that rose most against the seven days before."""
+    return trending_words(_messages(spark, folder))
+
+
+def words_by_arrival_day(msgs: DataFrame) -> DataFrame:
+    """``(day, word, n)`` by the UTC day on which each message arrived."""
+    return W.word_count(msgs.withColumn("day", FD.utc_day(F.col("arrival_time"))), "line", by=["day"])
+
+
+def daily_snapshots(added: DataFrame, days: DataFrame) -> DataFrame:
+    """``(day, word, n)``: the counts as they stood at the end of each of ``days``.
+
+    ``added`` has what each day added to a word's count.  A count is repeated for
+    the days until the next change; ``days`` is one short array.
+    """
+    order = Window.partitionBy("word").orderBy("day")
+    running = added.where("day IS NOT NULL").select(
+        "word", "day", F.sum("n").over(order).cast("long").alias("n"), F.lead("day").over(order).alias("next"))
+    shown = running.where("n > 0").withColumn("days", days.agg(F.collect_set("day")).scalar())
+    until = F.filter("days", lambda d: (d >= F.col("day")) & (F.col("next").isNull() | (d < F.col("next"))))
+    return shown.select(F.explode(until).alias("day"), "word", "n")
+
+
+def word_count_incremental_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """Word counts of the feed as of the end of each arrival day."""
+    feed = _feed(spark, folder)
+    return daily_snapshots(words_by_arrival_day(FD.messages(feed)), feed.select(FD.utc_day(F.col("arrival_time")).alias("day")))
+
+
 # ---- per-source health and lateness ------------------------------------------
 
 def source_health(msgs: DataFrame) -> DataFrame:
@@ -219,8 +268,6 @@ def vocabulary_growth(feed: DataFrame) -> DataFrame:
     word, then a count per batch.  The running vocabulary is a cumulative
     sum over one row per batch.
     """
-    from pyspark.sql import Window
-
     first_seen = (feed.select("batch_id", F.explode(tokens(F.col("line"))).alias("word"))
                   .groupBy("word").agg(F.min("batch_id").alias("batch_id")))
     new_words = first_seen.groupBy("batch_id").agg(F.count(F.lit(1)).alias("new_words"))

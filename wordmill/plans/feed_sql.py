@@ -9,7 +9,7 @@ MESSAGES_SQL = """
 SELECT source, seq, batch_id, event_time, arrival_time, line, copies
 FROM (SELECT *, count(*) OVER (PARTITION BY source, seq) AS copies,
              row_number() OVER (PARTITION BY source, seq
-                                ORDER BY arrival_time, batch_id, line ASC NULLS LAST, event_time ASC NULLS FIRST) AS rn
+                                ORDER BY arrival_time NULLS LAST, batch_id NULLS LAST, line NULLS LAST, event_time NULLS LAST) AS rn
       FROM text_lines)
 WHERE rn = 1
 """

@@ -42,8 +42,8 @@ def file_word_counts(listing: DataFrame) -> DataFrame:
 
 def unreadable_paths(listing: DataFrame) -> DataFrame:
     """``(path, file_id)`` of current versions that cannot be read (no bytes)."""
-    current = FL.current_files(listing)
-    return current.where(F.col("content").isNull() & ~FL.is_hidden(F.col("path"))).select("path", "file_id")
+    current = FL.current_measures(listing, unreadable=F.col("content").isNull())
+    return current.where(F.col("unreadable") & ~FL.is_hidden(F.col("path"))).select("path", "file_id")
 
 
 def write_file_word_count(spark: SparkSession, listing: DataFrame, table_root: str) -> DataFrame:
@@ -61,16 +61,16 @@ def file_word_count(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def text_file_validation(spark: SparkSession, folder: str) -> DataFrame:
-    """Validate every listed version; write valid ids and a quarantine table.
+    """Validate every listed version; write a table with one part for valid versions and
+    one for quarantined ones.
 
     Returns ``(file_id, path, byte_length, is_valid, reason)`` for all
-    versions, read back from the two tables.
+    versions, read back from that table.
     """
     out = fresh_folder(spark, "file-validation")
     checked = FL.validate_files(_listing(spark, folder))
-    checked.where("is_valid").write.parquet(f"{out}/valid")
-    checked.where("NOT is_valid").write.parquet(f"{out}/quarantine")
-    return spark.read.parquet(f"{out}/valid").unionByName(spark.read.parquet(f"{out}/quarantine"))
+    checked.write.partitionBy("is_valid").parquet(out)
+    return spark.read.schema(checked.schema).parquet(out).select(*checked.columns)
 
 
 def merge_file_versions(spark: SparkSession, table_root: str, incoming: DataFrame) -> DataFrame:
@@ -116,15 +116,27 @@ def file_non_ascii_share_estimate(spark: SparkSession, folder: str) -> DataFrame
     or became U+FFFD, so the test is a regex over the decoded text (from
     which a leading byte-order mark was dropped).
     """
-    current = FL.current_files(_listing(spark, folder)).where(~FL.is_hidden(F.col("path")))
-    sample = sample_rows(current.select("path", "content"), "path", SAMPLE_FRACTION, SAMPLE_SEED)
-    non_ascii = decode_utf8(F.col("content")).rlike(r"[^\x00-\x7F]")
-    counts = sample.agg(F.count(F.lit(1)).alias("n"),
-                        F.count(F.when(non_ascii, F.lit(1))).alias("hits"))
+    # All versions of a path share its draw, so the sample can be taken first.
+    sample = sample_rows(_listing(spark, folder).where(~FL.is_hidden(F.col("path"))), "path", SAMPLE_FRACTION, SAMPLE_SEED)
+    current = FL.current_measures(sample, non_ascii=decode_utf8(F.col("content")).rlike(r"[^\x00-\x7F]"))
+    counts = current.agg(F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("non_ascii"), F.lit(1))).alias("hits"))
     estimate, std_error = proportion(F.col("hits"), F.col("n"))
     return counts.select("n", "hits", estimate, std_error)
 
 
+def file_duplicate_content(spark: SparkSession, folder: str) -> DataFrame:
+    """Current files with the same bytes under several paths, in the text folder and
+    its backup."""
+    columns = ["path", "file_id", "modified_at", "content"]
+    backup = read_table(spark, folder, "backup_files").select(*columns)
+    return FL.duplicate_contents(_listing(spark, folder).select(*columns).unionByName(backup))
+
+
+def file_version_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """How many lines each new version of a file added, removed and kept."""
+    return FL.version_changes(_listing(spark, folder))
+
+
 # ---- incremental per-path word counts ---------------------------------------
 
 def _path_words(files: DataFrame) -> DataFrame:

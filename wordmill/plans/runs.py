@@ -30,13 +30,13 @@ def run_arguments(spark: SparkSession, folder: str) -> DataFrame:
 def pi_per_run(spark: SparkSession, folder: str) -> DataFrame:
     """Re-run the pi estimate of every run with its own slices and seed:
     ``(run_id, slices_used, seed_used, n, hits, estimate, std_error)``."""
-    return pi_trials(run_arguments(spark, folder), spark.sparkContext.defaultParallelism)
+    return pi_trials(run_arguments(spark, folder), int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def pi_convergence(spark: SparkSession, folder: str) -> DataFrame:
     """How each run's estimate converges: the estimate and its standard error
     after 1, 2, ... of its slices."""
-    return pi_convergence_of(run_arguments(spark, folder), spark.sparkContext.defaultParallelism)
+    return pi_convergence_of(run_arguments(spark, folder), int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def merge_runs(spark: SparkSession, table_root: str, incoming: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from wordmill.functions.tokens import is_blank, tokens
 from wordmill.operators import feed as FD
 from wordmill.operators import words as W
 from wordmill.operators.dedup import first_rows
-from wordmill.plans.feed import TEN_MINUTES, quarantined, sampled_feed, source_health
+from wordmill.plans.feed import TEN_MINUTES, daily_snapshots, quarantined, sampled_feed, source_health, words_by_arrival_day
 from wordmill.streaming.sinks import changelog, read_changelog, read_epochs, write_epoch
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -118,6 +118,24 @@ def read_word_count(spark: SparkSession, out: str, by: tuple[str, ...] = ()) ->
     return parts.groupBy(*by, "word").agg(F.sum("n").cast("long").alias("n")).where("n > 0")
 
 
+def start_daily_snapshots(feed: DataFrame, out: str, checkpoint: str,
+                          trigger: dict | None = AVAILABLE_NOW) -> list[StreamingQuery]:
+    """Two queries on one feed: what each arrival day adds to the word counts, and
+    the days on which anything arrived."""
+    days = feed.groupBy(FD.utc_day(F.col("arrival_time")).alias("day")).agg(F.count(F.lit(1)).alias("rows"))
+    return [start_message_ledger(feed, f"{out}/ledger", f"{checkpoint}/ledger", {"counts": words_by_arrival_day}, trigger),
+            _start(days, f"{checkpoint}/days", "update", trigger, foreach=changelog(f"{out}/days"))]
+
+
+def write_daily_snapshots(spark: SparkSession, out: str, table: str) -> DataFrame:
+    """Write ``(day, word, n)`` as of each day to the new folder ``table``, one part
+    per day, and return it."""
+    added = read_epochs(spark, f"{out}/ledger/counts", "day DATE, word STRING, n BIGINT").groupBy("day", "word").agg(F.sum("n").alias("n"))
+    snapshots = daily_snapshots(added, read_changelog(spark, f"{out}/days", ["day"], "day DATE, rows BIGINT"))
+    snapshots.write.partitionBy("day").parquet(table)
+    return spark.read.schema(snapshots.schema).parquet(table).select("day", "word", "n")
+
+
 def start_source_health(feed: DataFrame, out: str, checkpoint: str,
                         trigger: dict | None = AVAILABLE_NOW) -> StreamingQuery:
     """Keep the message table current; per-source health is read from it."""
