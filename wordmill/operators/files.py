@@ -109,12 +109,6 @@ def readable(files: DataFrame) -> DataFrame:
     return files.where(F.col("content").isNotNull() & ~is_hidden(F.col("path")))
 
 
-def with_text(files: DataFrame) -> DataFrame:
-    """Add ``text``: the content decoded as UTF-8 (BOM dropped, invalid
-    sequences replaced by U+FFFD)."""
-    return files.withColumn("text", decode_utf8(F.col("content")))
-
-
 def file_lines(files: DataFrame) -> DataFrame:
     """``(file_id, path, line_no, line)``: one row per line, numbered from 1."""
     decoded = files.select("file_id", "path", split_lines(decode_utf8(F.col("content"))).alias("_lines"))

@@ -2,7 +2,6 @@
 table (the streaming jobs must reach the same final tables)."""
 
 _TOKENS = r"regexp_extract_all(line, '[^ \t\n\x0B\f\r]+')"
-_LOWER_LETTERS = r"regexp_extract_all(lower(line), '[\p{L}\p{M}\p{N}]+')"
 _BLANK = r"(line IS NULL OR regexp_full_match(line, '[ \t\n\x0B\f\r]*'))"
 
 MESSAGES_SQL = """
@@ -95,25 +94,6 @@ SELECT batch_id, rows, coalesce(new_words, 0) AS new_words,
 FROM per LEFT JOIN fresh USING (batch_id)
 """
 
-HOURLY_TOP_5_WORDS_SQL = f"""
-WITH c AS (SELECT ws, word, count(*) AS n
-           FROM (SELECT epoch_us(event_time) - epoch_us(event_time) % 3600000000 AS ws,
-                        unnest({_LOWER_LETTERS}) AS word
-                 FROM ({MESSAGES_SQL}) WHERE event_time IS NOT NULL)
-           GROUP BY ws, word)
-SELECT make_timestamp(ws) AS window_start,
-       CAST(row_number() OVER (PARTITION BY ws ORDER BY n DESC, word) AS INTEGER) AS rank, word, n
-FROM c QUALIFY rank <= 5
-"""
-
-TOP_20_WITHOUT_STOP_WORDS_SQL = f"""
-WITH c AS (SELECT word, count(*) AS n
-           FROM (SELECT unnest({_LOWER_LETTERS}) AS word FROM ({MESSAGES_SQL}))
-           WHERE word NOT IN (SELECT lower(trim(word)) FROM stop_words)
-           GROUP BY word)
-SELECT CAST(row_number() OVER (ORDER BY n DESC, word) AS INTEGER) AS rank, word, n FROM c QUALIFY rank <= 20
-"""
-
 TOP_10_WORDS_PER_SOURCE_SQL = f"""
 SELECT source, CAST(row_number() OVER (PARTITION BY source ORDER BY n DESC, word) AS INTEGER) AS rank, word, n
 FROM ({MESSAGE_WORD_COUNT_BY_SOURCE_SQL}) QUALIFY rank <= 10
