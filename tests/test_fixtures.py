@@ -186,7 +186,7 @@ def test_replayed_epoch_keeps_the_completed_write(spark):
     out = fresh_folder(spark, "epochs")
     rows = spark.createDataFrame([("a", 1), ("b", 2)], "word STRING, n BIGINT")
     write_epoch(rows, out, 0)
-    write_epoch(rows, out, 0)
+    write_epoch(rows.where("word = 'b'"), out, 0)  # other rows, to tell the two writes apart
     write_epoch(rows.limit(1), out, 1)
     got = sorted((r.epoch, r.word) for r in read_epochs(spark, out, "word STRING, n BIGINT").collect())
     assert got == [(0, "a"), (0, "b"), (1, "a")]
