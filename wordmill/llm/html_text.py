@@ -34,6 +34,13 @@ BOILERPLATE_NAME = re.compile(
     r"signup|login|nav\w*|menu|breadcrumbs?|sidebar|side|footer|foot|masthead|comments?|disqus|repl(y|ies)|respond|related|"
     r"recommend\w*|share|sharing|social|widget|toolbar|pagination|pager|search|complementary|contentinfo)(?![a-z])")
 ARTICLE_NAME = re.compile(r"(?<![a-z])(article|post|entry|story|content|main)(-?(body|content|text))?(?![a-z])")
+# Names of what holds other articles than the page's own, such as comments and teasers.
+OTHER_ARTICLES = re.compile(r"(?<![a-z])(comments?|disqus|repl(y|ies)|respond|related|recommend\w*)(?![a-z])")
+# Names that tell how a page is laid out, such as "no-sidebar" or "content-sidebar-wrap", not what an element holds.
+LAYOUT_NAME = re.compile(
+    r"(?<!\S)((no|non|without|hide|has|with)[-_]\S+|\S+[-_](none|off|disabled)|"
+    r"(content|main)([-_]side(bar)?)+([-_]\w+)*|(side(bar)?[-_])+(content|main)([-_]side(bar)?)*[-_](wrap\w*|container|layout))(?!\S)")
+SIDE_NAME = re.compile(r"(?<!\S)side(bar)?[-_](left|right)(?!\S)|(?<!\S)(left|right)[-_]side(bar)?(?!\S)")
 SPACE = re.compile(r"\s+")
 
 # Labelled pages: text in a block that starts with "+" is content, with "-" it isn't.
@@ -63,13 +70,30 @@ so I gave it another ten minutes and then it was fine, thanks a lot for posting
 <a href=#>seats are limited</a> and should be booked.</div><div><a href=#>-Five quick dinners for people who come home late</a></div>
 <div><a href=#>-What the new tax rules mean for small shops</a></div>
 <>
+<div class=content-sidebar-wrap><main class=content><h1>+The mill</h1><p>+The mill by the river has been turning since the days
+of the first settlers, and it still grinds corn for the village.</p><p>+It is open.</p></main><div class=sidebar><p>-Read more about
+the village, its people and its history in our printed guide for visitors</p></div></div>
+<>
+<div class="content no-sidebar"><div><a href=#>-More news from the harbour</a></div><p>+The ferry will not run next week, since its engine has to be taken out and repaired on land.</p>
+<p>+Buses will run instead, and tickets for the ferry are valid on them too.</p></div>
+<>
 <div class=cookie-notice>-We use cookies to improve your experience on this site and to show you what you like</div><article><p>+Yes.
 </p><ul><li>+First item</li><li><a href=#>+Linked item</a></li></ul></article><div><a href=#>-Terms</a></div><div>-Contact us</div>
 """
 
 
-def is_boilerplate(tag: str, names: str) -> bool:
-    return tag in BOILERPLATE or bool(BOILERPLATE_NAME.search(names)) and not ARTICLE_NAME.fullmatch(names.strip())
+def boilerplate_mark(tag: str, names: str) -> int:
+    """0 for no boilerplate, 1 for a mark that an article inside lifts, 2 for one that only ``main`` lifts."""
+    if tag in BOILERPLATE:
+        return 1 if tag == "form" else 2  # some sites put the whole page into a form
+    if not BOILERPLATE_NAME.search(names):
+        return 0
+    names = LAYOUT_NAME.sub(" ", names)
+    if any(ARTICLE_NAME.fullmatch(name) for name in names.split()):
+        names = SIDE_NAME.sub(" ", names)
+    if not BOILERPLATE_NAME.search(names) or ARTICLE_NAME.fullmatch(names.strip()):
+        return 0
+    return 2 if OTHER_ARTICLES.search(names) else 1
 
 
 class BlockReader(HTMLParser):
@@ -78,19 +102,19 @@ class BlockReader(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[tuple[str, int, int, bool, bool]] = []
-        self.open: list[tuple[str, bool, bool, bool]] = []  # tag, hidden, boilerplate, article
+        self.open: list[tuple[str, bool, int, bool]] = []  # tag, hidden, boilerplate mark, article
         self.parts: list[str] = []
         self.linked = 0
         self.links = 0
 
-    def state(self) -> tuple[bool, bool, bool]:
-        return self.open[-1][1:] if self.open else (False, False, False)
+    def state(self) -> tuple[bool, int, bool]:
+        return self.open[-1][1:] if self.open else (False, 0, False)
 
     def end_block(self) -> None:
         text = SPACE.sub(" ", "".join(self.parts)).strip()
         if text:
             _, boilerplate, article = self.state()
-            self.blocks.append((text, text.count(" ") + 1, self.linked, boilerplate, article))
+            self.blocks.append((text, text.count(" ") + 1, self.linked, boilerplate > 0, article))
         self.parts, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -106,8 +130,10 @@ class BlockReader(HTMLParser):
         names = " ".join((v or "").lower() for k, v in attrs if k in ("class", "id", "role"))
         hidden = hidden or tag in HIDDEN or any(k == "hidden" for k, _ in attrs)
         inner = tag in ("article", "main")
-        if tag not in ("body", "html"):
-            boilerplate = boilerplate or is_boilerplate(tag, names) or tag == "header" and not article
+        if tag == "main" or tag == "article" and not article and boilerplate == 1:
+            boilerplate = 0
+        if tag not in ("body", "html", "main"):
+            boilerplate = max(boilerplate, boilerplate_mark(tag, names), 2 * (tag == "header" and not article))
         self.open.append((tag, hidden, boilerplate, article or inner))
         self.links += tag == "a"
 
