@@ -135,8 +135,8 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
 
     ``component_id`` is the smallest key that can be reached over links, the
     row's own key included.  Null texts and texts without words have fingerprint
-    zero and are linked like any others; rows with equal texts or repeated keys
-    are in one group.
+    zero and are linked like any others; rows with equal texts are in one group.
+    A repeated key alone links nothing.
     """
     own = materialise(fingerprints(documents.select(key, text), text, shingle_words).select(key, "simhash"), "simhash")
     prints = own.groupBy("simhash").agg(F.min(key).alias("first"))
@@ -149,6 +149,12 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
 
 
 def keep_first(documents: DataFrame, key: str = "doc_id", **options) -> DataFrame:
-    """The rows of ``documents`` whose key is the smallest of its group."""
-    first = near_duplicates(documents, key, **options).where(F.col(key) == F.col("component_id")).select(key).distinct()
-    return documents.join(first, key, "left_semi")
+    """One row of each group in ``documents``: the one with the smallest key.
+
+    Rows without a key come last, and of rows with equal keys the first one read is
+    kept.  Rows are numbered and written out first, so that each is told from the others.
+    """
+    place = F.struct(F.col(key).isNull().alias("keyless"), F.col(key).alias("key"), F.monotonically_increasing_id().alias("row"))
+    rows = materialise(documents.withColumn("_place", place), "rows")
+    first = near_duplicates(rows, "_place", **options).where("_place.row = component_id.row").select(F.col("_place.row").alias("_row"))
+    return rows.join(first, F.col("_place.row") == F.col("_row"), "left_semi").drop("_place")
