@@ -1,7 +1,7 @@
 """Exact search for the largest inner products in an M-tree.
 
-Vectors are kept in pages.  A page is a node of the tree: it has a routing object
-and a covering radius, and its entries are leaves with a routing object, a covering
+Vectors are kept in pages, and every page is searched.  A page is a node of the tree:
+it has a routing object, and its entries are leaves with a routing object, a covering
 radius and the distance to the page's routing object.  The inner product of a query
 ``q`` with anything within ``r`` of ``c`` is at most ``q.c + |q| r``, so a leaf whose
 bound is below the scores already found is skipped, mostly by its stored distance
