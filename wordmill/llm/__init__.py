@@ -11,7 +11,8 @@ Each module holds one operator that takes and returns Spark DataFrames:
 * ``contamination`` -- benchmark items that occur in documents;
 * ``mixing``        -- sampling to target shares per source, language and topic;
 * ``toxicity``      -- toxic text by class-conditional language models;
-* ``secrets``       -- credentials and random strings in text.
+* ``secrets``       -- credentials and random strings in text;
+* ``token_files``   -- token ids in compact binary files.
 
 ``jobs`` applies each of them to a folder of tables.
 """

@@ -6,10 +6,12 @@ of every text.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordmill.llm import contamination, html_text, language, metric_tree, mixing, passages, resampling, secrets, simhash, toxicity
+from wordmill.llm import contamination, html_text, language, metric_tree, mixing, passages, resampling, secrets, simhash, token_files, toxicity
 from wordmill.sources.tables import read_table
 
 
@@ -97,3 +99,13 @@ def unrepeated_documents(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without passages from earlier documents."""
     left = passages.remove_repeats(read_table(spark, folder, "documents"))
     return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def document_tokens(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Where the token ids of each document stand in the token files, and their checksum.
+
+    ``tokenizers`` is the folder of the tokenizer's file, by default the environment's
+    ``TOKENIZER_DIR``.  Its tokenizer drops white space, so words are encoded one by one.
+    """
+    with open(os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        return token_files.token_files(read_table(spark, folder, "documents"), file.read(), end_id=1, by_word=True)
