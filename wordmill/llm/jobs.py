@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordmill.llm import contamination, html_text, language, metric_tree, mixing, passages, resampling, secrets, simhash, token_files, toxicity
+from wordmill.llm import collocations, contamination, html_text, language, metric_tree, mixing, passages, resampling, secrets, simhash, token_files, toxicity
 from wordmill.sources.tables import read_table
 
 
@@ -109,3 +109,8 @@ def document_tokens(spark: SparkSession, folder: str, tokenizers: str | None = N
     """
     with open(os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
         return token_files.token_files(read_table(spark, folder, "documents"), file.read(), end_id=1, by_word=True)
+
+
+def document_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return collocations.collocations(read_table(spark, folder, "documents"))
