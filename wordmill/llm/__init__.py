@@ -12,7 +12,9 @@ Each module holds one operator that takes and returns Spark DataFrames:
 * ``mixing``        -- sampling to target shares per source, language and topic;
 * ``toxicity``      -- toxic text by class-conditional language models;
 * ``secrets``       -- credentials and random strings in text;
-* ``token_files``   -- token ids in compact binary files.
+* ``token_files``   -- token ids in compact binary files;
+* ``collocations``  -- phrases whose words belong together;
+* ``periodic``      -- stretches of text that repeat themselves.
 
 ``jobs`` applies each of them to a folder of tables.
 """

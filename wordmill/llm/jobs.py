@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordmill.llm import collocations, contamination, html_text, language, metric_tree, mixing, passages, resampling, secrets, simhash, token_files, toxicity
+from wordmill.llm import collocations, contamination, html_text, language, metric_tree, mixing, passages, periodic, resampling, secrets, simhash, token_files, toxicity
 from wordmill.sources.tables import read_table
 
 
@@ -114,3 +114,8 @@ def document_tokens(spark: SparkSession, folder: str, tokenizers: str | None = N
 def document_phrases(spark: SparkSession, folder: str) -> DataFrame:
     """The 2,000 phrases of each language whose words belong together most."""
     return collocations.collocations(read_table(spark, folder, "documents"))
+
+
+def document_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """How each document repeats itself, and what is left without repetitions."""
+    return periodic.run_report(read_table(spark, folder, "documents"))
