@@ -62,7 +62,8 @@ def test_summaries_keep_what_is_frequent():
     summary = collocations.Summary(len(stream) // 100 + 1)
     for part in np.array_split(stream, 40):
         summary.merge(*np.unique(part, return_counts=True))
-    assert len(summary.hashes) <= summary.capacity and set(range(20)) <= set(summary.hashes.tolist())
+    assert len(summary.hashes) <= summary.capacity and set(range(20)) <= set(summary.frequent(100).tolist())
+    assert 0 < summary.missing < 100
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])

@@ -29,6 +29,10 @@ UNKNOWN = "und"
 BREAKS = b".,;:!?\n\x0b\x0c\r"
 SPACES = b" \t"
 
+# Counters of a summary, as a multiple of the fewest that keep every frequent phrase.  With
+# more of them, counts are nearly exact, and few other phrases are left for the second pass.
+SPARE = 4
+
 # A task adds up so many occurrences before it sends their counts on.
 BUFFERED = 1 << 22
 
@@ -73,19 +77,26 @@ def summed(hashes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 
 class Summary:
-    """Misra-Gries counters: a count is too low by at most all occurrences / ``capacity``."""
+    """Misra-Gries counters: counts are too low by up to ``missing``, which is less than all
+    occurrences / ``capacity``."""
 
     def __init__(self, capacity: int) -> None:
-        self.capacity = capacity
+        self.capacity, self.missing = capacity, 0
         self.hashes, self.counts = np.empty(0, dtype=np.uint64), np.empty(0, dtype=np.int64)
 
     def merge(self, hashes: np.ndarray, counts: np.ndarray) -> None:
         self.hashes, self.counts = summed(np.concatenate((self.hashes, hashes)), np.concatenate((self.counts, counts)))
         if len(self.counts) > self.capacity:
-            self.counts -= np.partition(self.counts, -self.capacity - 1)[-self.capacity - 1]
+            surplus = int(np.partition(self.counts, -self.capacity - 1)[-self.capacity - 1])
+            self.counts -= surplus
+            self.missing += surplus
             left = self.counts > 0
             self.hashes, self.counts = self.hashes[left], self.counts[left]
 
+    def frequent(self, min_count: int) -> np.ndarray:
+        """All hashes that can have occurred ``min_count`` times, and some others."""
+        return self.hashes[self.counts + self.missing >= min_count]
+
 
 def allowed_phrases(words: Words, languages: list[str], allowed: dict[int, np.ndarray],
                     longest: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -145,10 +156,10 @@ def frequent(documents: DataFrame, lengths: tuple[int, ...], min_count: int, all
         for batch in batches:
             for row in batch.itertuples():
                 if row.part != part:
-                    yield pd.DataFrame({"hash": summary.hashes.view(np.int64)})
-                    part, summary = row.part, Summary(masses[row.part] // min_count + 1)
+                    yield pd.DataFrame({"hash": summary.frequent(min_count).view(np.int64)})
+                    part, summary = row.part, Summary(SPARE * (masses[row.part] // min_count + 1))
                 summary.merge(np.frombuffer(row.hashes, np.uint64), np.frombuffer(row.counts, np.int32))
-        yield pd.DataFrame({"hash": summary.hashes.view(np.int64)})
+        yield pd.DataFrame({"hash": summary.frequent(min_count).view(np.int64)})
 
     ordered = counts.select("part", "hashes", "counts").repartition(parts, "part").sortWithinPartitions("part")
     return bit_table(materialise(ordered.mapInPandas(summarise, "hash long"), "frequent"))
