@@ -9,6 +9,7 @@ tree is trained on the labelled blocks of ``EXAMPLES``.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -42,6 +43,7 @@ LAYOUT_NAME = re.compile(
     r"(content|main)([-_]side(bar)?)+([-_]\w+)*|(side(bar)?[-_])+(content|main)([-_]side(bar)?)*[-_](wrap\w*|container|layout))(?!\S)")
 SIDE_NAME = re.compile(r"(?<!\S)side(bar)?[-_](left|right)(?!\S)|(?<!\S)(left|right)[-_]side(bar)?(?!\S)")
 SPACE = re.compile(r"\s+")
+CUT_TAG = re.compile(r"<[A-Za-z/!][^<>]*$")  # a tag that the page's end cuts off
 
 # Labelled pages: text in a block that starts with "+" is content, with "-" it isn't.
 EXAMPLES = """
@@ -79,6 +81,12 @@ the village, its people and its history in our printed guide for visitors</p></d
 <>
 <div class=cookie-notice>-We use cookies to improve your experience on this site and to show you what you like</div><article><p>+Yes.
 </p><ul><li>+First item</li><li><a href=#>+Linked item</a></li></ul></article><div><a href=#>-Terms</a></div><div>-Contact us</div>
+<>
+<article><h1>+Closed</h1><p>+We are closed today.</p></article>
+<>
+<nav><a href=#>-Home</a></nav><main><h1>+Notes</h1><p>+The meeting was short, and nobody had anything to add to the plan.</p><p>+Thanks!</p></main>
+<>
+<article><p>+Sold out.</p></article>
 """
 
 
@@ -103,6 +111,7 @@ class BlockReader(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.blocks: list[tuple[str, int, int, bool, bool]] = []
         self.open: list[tuple[str, bool, int, bool]] = []  # tag, hidden, boilerplate mark, article
+        self.open_tags: Counter[str] = Counter()
         self.parts: list[str] = []
         self.linked = 0
         self.links = 0
@@ -124,7 +133,7 @@ class BlockReader(HTMLParser):
             if tag == "br":
                 self.parts.append(" ")
             return
-        if tag == "p" and any(t[0] == "p" for t in self.open):
+        if tag == "p" and self.open_tags["p"]:
             self.close_element("p")
         hidden, boilerplate, article = self.state()
         names = " ".join((v or "").lower() for k, v in attrs if k in ("class", "id", "role"))
@@ -135,6 +144,7 @@ class BlockReader(HTMLParser):
         if tag not in ("body", "html", "main"):
             boilerplate = max(boilerplate, boilerplate_mark(tag, names), 2 * (tag == "header" and not article))
         self.open.append((tag, hidden, boilerplate, article or inner))
+        self.open_tags[tag] += 1
         self.links += tag == "a"
 
     def handle_endtag(self, tag: str) -> None:
@@ -144,8 +154,9 @@ class BlockReader(HTMLParser):
 
     def close_element(self, tag: str) -> None:
         """Close the innermost ``tag`` and what was left open inside it."""
-        for at in range(len(self.open) - 1, -1, -1):
+        for at in range(len(self.open) - 1 if self.open_tags[tag] else -1, -1, -1):
             if self.open[at][0] == tag:
+                self.open_tags.subtract(t[0] for t in self.open[at:])
                 self.links -= sum(t[0] == "a" for t in self.open[at:])
                 del self.open[at:]
                 return
@@ -161,7 +172,7 @@ class BlockReader(HTMLParser):
 
 def text_blocks(html: str | None) -> list[tuple[str, int, int, bool, bool]]:
     reader = BlockReader()
-    reader.feed(html or "")
+    reader.feed(CUT_TAG.sub("", html or ""))
     reader.close()
     reader.end_block()
     return reader.blocks

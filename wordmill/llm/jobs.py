@@ -59,10 +59,12 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(
             ":", F.element_at(kinds, s["kind"] + 1), s["start"].cast("string"), s["end"].cast("string"))), ",")
 
-    counts = [F.size(F.filter("secrets", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{name}")
-              for k, name in enumerate(secrets.BASE_PATTERNS)]
+    def count(kind: str) -> Column:
+        number = secrets.KINDS.index(kind)
+        return F.size(F.filter("secrets", lambda s: s["kind"] == number)).cast("long").alias(f"n_{kind}")
+
     base = F.filter("secrets", lambda s: s["kind"] < len(secrets.BASE_PATTERNS))
-    return found.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"),
+    return found.select("doc_id", *map(count, secrets.BASE_PATTERNS), F.sha2(listed(base), 256).alias("base_sha256"),
                         listed(F.col("secrets")).alias("spans"))
 
 

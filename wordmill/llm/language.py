@@ -43,8 +43,8 @@ class LanguageModel:
 
 def letters_only(text: Column) -> Column:
     """``text`` in lower case with every run of other characters than letters
-    and marks as one space."""
-    return F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{M}]+", " "))
+    and marks as one space; empty if it has no letter."""
+    return F.when(text.rlike(r"\p{L}"), F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{M}]+", " "))).otherwise("")
 
 
 def learn_languages(labelled: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang") -> LanguageModel:

@@ -76,17 +76,14 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = TOL
 
 def keep_rates(cells: DataFrame, keep_share: float) -> DataFrame:
     """Replace ``weight`` by ``rate``: the probability of keeping a document of
-    the cell.  Rates follow weight per token, up to 1, and keep ``keep_share`` of
-    all tokens on average."""
+    the cell, in proportion to its weight per token.
+
+    Up to ``keep_share`` of all tokens are kept on average, and fewer if a rate would
+    pass 1 otherwise: the shares of the sample count more than its size."""
     ratio = F.col("weight") / F.col("tokens")
-    wanted = keep_share * (cells.agg(F.sum("tokens")).first()[0] or 0)
-    low, high = -50.0, 50.0
-    for _ in range(6):
-        powers = [low + (high - low) * i / 16 for i in range(17)]
-        kept = cells.agg(*(F.sum(F.least(F.lit(1.0), ratio * 2.0 ** x) * F.col("tokens")) for x in powers)).first()
-        above = next((i for i, tokens in enumerate(kept) if tokens is not None and tokens >= wanted), 16)
-        low, high = powers[max(above - 1, 0)], powers[max(above, 1)]
-    return cells.withColumn("rate", F.least(F.lit(1.0), ratio * 2.0 ** high)).drop("weight", "tokens")
+    tokens, weight, most = cells.agg(F.sum("tokens"), F.sum("weight"), F.max(ratio)).first()
+    scale = min(keep_share * (tokens or 0) / (weight or 1.0), 1.0 / (most or 1.0))
+    return cells.withColumn("rate", F.least(F.lit(1.0), ratio * scale)).drop("weight", "tokens")
 
 
 def mix(documents: DataFrame, dimensions: dict[str, Column], targets: dict[str, DataFrame] | None = None,

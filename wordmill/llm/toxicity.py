@@ -100,8 +100,9 @@ def word_evidence(counts: DataFrame) -> DataFrame:
 
 
 def text_ratios(rows: DataFrame, evidence: DataFrame, common_words: int = COMMON_WORDS) -> DataFrame:
-    """``key, toxic, ratio`` for every row: the mean evidence of the text's different
-    words, 0 without words."""
+    """``key, toxic, ratio, unseen`` for every row: the mean evidence of the text's different
+    words, 0 without words.  ``unseen`` leaves a labelled document's own count out; it
+    serves to fit the curve, while scores come from ``ratio``, which is the same for equal texts."""
     sizes = evidence.groupBy("documents").count().toPandas().sort_values("documents", ascending=False)
     fitting = sizes["documents"][sizes["count"].cumsum() <= common_words]
     common = evidence.where(F.col("documents") >= int(fitting.min()) if len(fitting) else F.lit(False)).toPandas()
@@ -109,7 +110,7 @@ def text_ratios(rows: DataFrame, evidence: DataFrame, common_words: int = COMMON
     shared = rows.sparkSession.sparkContext.broadcast(
         (common["word"].to_numpy(), common[["unlabelled", "toxic", "ordinary"]].to_numpy(dtype=float).T))
 
-    @F.pandas_udf("n long, known double, others array<long>")
+    @F.pandas_udf("n long, known double, known_unseen double, others array<long>")
     def look_up(texts: pd.Series, kinds: pd.Series) -> pd.DataFrame:
         words, values = shared.value
         found = []
@@ -120,21 +121,25 @@ def text_ratios(rows: DataFrame, evidence: DataFrame, common_words: int = COMMON
             inside = at < len(words)
             hit[inside] = words[at[inside]] == own[inside]
             column = 0 if pd.isna(kind) else 1 if kind == 1 else 2
-            found.append((len(own), float(values[column][at[hit]].sum()), own[~hit].view(np.int64)))
-        return pd.DataFrame(found, columns=["n", "known", "others"])
+            found.append((len(own), float(values[0][at[hit]].sum()), float(values[column][at[hit]].sum()), own[~hit].view(np.int64)))
+        return pd.DataFrame(found, columns=["n", "known", "known_unseen", "others"])
 
     # Each text's first entry holds its sums; its row number in place of a word spreads these entries over the join.
     texts = (rows.withColumn("row", F.monotonically_increasing_id()).withColumn("found", look_up("text", "toxic"))
              .select("row", "key", "toxic", "found.*"))
-    entries = texts.select("row", "key", "toxic", "n", "known", F.posexplode(F.concat(F.array("row"), "others")).alias("at", "word"))
+    entries = texts.select("row", "key", "toxic", "n", "known", "known_unseen", F.posexplode(F.concat(F.array("row"), "others")).alias("at", "word"))
     first = F.col("at") == 0
     entries = entries.select("row", "word", F.col("toxic").alias("kind"), first.alias("first"),
-                             *(F.when(first, F.col(c)).alias(c) for c in ("key", "n", "known")))
+                             *(F.when(first, F.col(c)).alias(c) for c in ("key", "n", "known", "known_unseen")))
     added = F.when(F.col("kind") == 1, F.col("toxic")).when(F.col("kind") == 0, F.col("ordinary")).otherwise(F.col("unlabelled"))
-    value = F.when(F.col("first"), F.col("known")).otherwise(F.coalesce(added, F.lit(0.0)))
+
+    def mean(known: str, value: Column) -> Column:
+        value = F.when(F.col("first"), F.col(known)).otherwise(F.coalesce(value, F.lit(0.0)))
+        return F.sum(value) / F.greatest(F.max("n"), F.lit(1))
+
     return (entries.join(evidence.drop("documents"), "word", "left").groupBy("row")
             .agg(F.max("key").alias("key"), F.max("kind").alias("toxic"),
-                 (F.sum(value) / F.greatest(F.max("n"), F.lit(1))).alias("ratio")).drop("row"))
+                 mean("known", F.col("unlabelled")).alias("ratio"), mean("known_unseen", added).alias("unseen")).drop("row"))
 
 
 def fit_curve(ratios: np.ndarray, toxic: np.ndarray) -> tuple[float, float, float]:
@@ -158,15 +163,15 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, key: str = "doc_id",
     """``key, score`` for every document; ``score`` is the probability of label 1.
 
     Only the rows in ``labels`` with label 0 or 1 are learned from; a document with
-    several labels counts as toxic if any of them is 1.  A labelled document's own
-    label has no part in its score's word counts.  Null texts and texts without letters
+    several labels counts as toxic if any of them is 1.  Equal texts have
+    equal scores, whatever their labels.  Null texts and texts without letters
     get the score of a text whose words tell nothing.  Without labels of both classes,
     all scores are near 0 (or 1, if all labels are 1).
     """
     rows = with_labels(documents, labels, key, text, label)
     evidence = word_evidence(materialise(word_counts(rows), "words"))
     ratios = materialise(text_ratios(rows, evidence), "ratios")
-    sample = ratios.where("toxic is not null").select("ratio", "toxic", F.xxhash64(F.col("key").cast("string")).alias("draw"))
+    sample = ratios.where("toxic is not null").select(F.col("unseen").alias("ratio"), "toxic", F.xxhash64(F.col("key").cast("string")).alias("draw"))
     share = F.lit(CALIBRATION_ROWS / max(sample.count(), 1))
     fitted = sample.where(F.pmod("draw", F.lit(1_000_000)) < share * 1_000_000).select("ratio", "toxic").toPandas()
     slope, offset, scale = fit_curve(fitted["ratio"].to_numpy(dtype=float), fitted["toxic"].to_numpy(dtype=float))
