@@ -1,7 +1,9 @@
 """From raw documents to a training mix, in five steps.
 
 Each step takes ``(spark, docs, folder)``, works on all documents that the step
-before has kept, and returns them with the columns of ``documents``.
+before has kept, and returns them with the columns of ``documents``.  Rows are told
+apart by themselves, not by their ids, so ids may repeat or be null; columns beside those
+of ``documents`` pass through, whatever their names.
 """
 
 from __future__ import annotations
@@ -14,34 +16,47 @@ from wordmill.llm.components import materialise
 from wordmill.sources.tables import read_table
 
 
+def packed(docs: DataFrame) -> DataFrame:
+    """Whole rows as the column ``doc``, beside the columns that the steps look at."""
+    return docs.select(F.struct(*docs.columns).alias("doc"), "doc_id", "text", "lang", "source")
+
+
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents whose language can't be told, and correct ``lang``."""
-    found = language.identify_language(docs, language.learn_languages(docs)).where(~F.col("language.rejected"))
-    return found.withColumn("lang", F.col("language.lang_pred")).select(*docs.columns)
+    model = language.learn_languages(docs.select("doc_id", "text", "lang"))
+    found = language.identify_language(packed(docs), model).where(~F.col("language.rejected"))
+    return found.select(F.col("doc").withField("lang", F.col("language.lang_pred")).alias("doc")).select("doc.*")
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest id of each near-duplicate group."""
-    return simhash.keep_first(docs).select(*docs.columns)
+    return simhash.keep_first(packed(docs)).select("doc.*")
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold a passage of a benchmark item."""
-    found = contamination.contamination(docs, read_table(spark, folder, "benchmark"))
-    return docs.join(found.where("contaminated").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    rows = materialise(packed(docs).select("doc", "text", F.monotonically_increasing_id().alias("row")), "rows")
+    found = contamination.contamination(rows, read_table(spark, folder, "benchmark"), key="row")
+    return rows.join(found.where("contaminated").select("row"), "row", "left_anti").select("doc.*")
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replace credentials and random strings by a mark."""
-    found = secrets.find_secrets(docs, secrets.learn_ratios(secrets.labelled_strings(docs)))
-    clean = found.withColumn("text", secrets.redact(F.col("text"), F.col("secrets")))
-    return clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    rows = packed(docs)
+    found = secrets.find_secrets(rows, secrets.learn_ratios(secrets.labelled_strings(rows)))
+    clean = found.select("doc", secrets.redact(F.col("text"), F.col("secrets")).alias("text"))
+    size = F.length("text").cast(docs.schema["n_chars"].dataType)
+    return clean.select(F.col("doc").withField("text", F.col("text")).withField("n_chars", size).alias("doc")).select("doc.*")
 
 
 def balanced_mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Sample documents to balanced shares of sources, languages and topics."""
+    """Sample documents to balanced shares of sources, languages and topics.
+
+    ``keep_rate`` is added, in place of a column of that name.
+    """
     dimensions = {"source": F.col("source"), "lang": F.col("lang"), "topic": mixing.topic_of(F.col("text"))}
-    return mixing.mix(docs, dimensions).where("kept").drop("kept")
+    kept = mixing.mix(packed(docs), dimensions).where("kept")
+    return kept.select(*(F.col("doc")[c].alias(c) for c in docs.columns if c != "keep_rate"), "keep_rate")
 
 
 STAGES = [
