@@ -34,6 +34,9 @@ CASES = [
     (orders.fixed_size_sample, orders_sql.SMALLEST_100_DRAWS_SQL),
     (orders.sample_size_by_fraction, orders_sql.NESTED_SAMPLE_SIZES_SQL),
     (orders.lineitem_cluster_sample, orders_sql.RETURNED_LINE_SHARE_SQL),
+    (orders.weighted_lineitem_sample, orders_sql.PRICE_SAMPLE_SQL),
+    (orders.bootstrap_share_interval, orders_sql.RETURNED_SHARE_INTERVAL_SQL),
+    (runs.run_failures_by_resources, runs_sql.FAILURES_BY_RESOURCES_SQL),
     (runs.pi_per_run, runs_sql.PI_PER_RUN_SQL),
     (runs.pi_convergence, runs_sql.PI_CONVERGENCE_SQL),
     (runs.run_latest_state, runs_sql.RUN_LATEST_STATE_SQL),

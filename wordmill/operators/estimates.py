@@ -6,12 +6,14 @@ so only one small row per group and partition is shuffled.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wordmill.functions.draws import uniform
+from wordmill.functions.draws import DRAW_SCALE, uniform
 from wordmill.functions.estimates import proportion
 from wordmill.operators.sampling import SAMPLE_DRAW, check_fraction
 
@@ -92,3 +94,39 @@ def estimates_by_fraction(df: DataFrame, key: str | Column, predicate: Column,
     long = wide.select(F.inline(rows))
     estimate, std_error = proportion(F.col("hits"), F.col("n"))
     return long.select(F.col("fraction").cast("double"), "n", "hits", estimate, std_error)
+
+
+def poisson_weight(draw: Column) -> Column:
+    """A Poisson(1) number from a uniform draw: how many ``m`` have P(X <= m) <= ``draw``."""
+    reached = [sum(1 / math.factorial(i) for i in range(m + 1)) / math.e for m in range(12)]
+    return reduce(lambda a, b: a + b, ((draw >= F.lit(p)).cast("int") for p in reached))
+
+
+def bootstrap_share(rows: DataFrame, by: str, cluster: str, hit: Column, replicates: int = 200, tail: int = 5, seed: int = 42) -> DataFrame:
+    """``by, lines, hits, share, low, high``: the share of rows that are a ``hit``, with an interval.
+
+    Each replicate gives every ``cluster`` a Poisson weight that depends on its key only, so
+    rows of one cluster stay together wherever they are.  ``low`` and ``high`` are the
+    ``tail``-th smallest and greatest of the replicates' shares, null if a replicate has no
+    weight at all.  Rows are counted per cluster first, and all replicates are summed in
+    one pass.
+    """
+    counts = rows.groupBy(by, cluster).agg(F.count("*").alias("lines"), F.count_if(hit).alias("hits"))
+    number = F.explode(F.sequence(F.lit(0), F.lit(replicates))).alias("replicate")
+    clusters = counts.groupBy(cluster).agg(F.collect_list(F.struct(by, "lines", "hits")).alias("groups")).select(cluster, "groups", number)
+    draw = F.conv(F.substring(F.md5(F.concat(F.lit(f"{seed}:boot"), F.col("replicate").cast("string"), F.lit(":"), F.col(cluster).cast("string"))),
+                              1, 6), 16, 10).cast("long") / F.lit(DRAW_SCALE)
+    # Replicate 0 is the table itself.
+    weighted = clusters.withColumn("weight", F.when(F.col("replicate") == 0, 1).otherwise(poisson_weight(draw))).where("weight > 0")
+    sums = (weighted.select("replicate", "weight", F.inline("groups")).groupBy(by, "replicate")
+            .agg(F.sum(F.col("weight") * F.col("lines")).alias("lines"), F.sum(F.col("weight") * F.col("hits")).alias("hits"))
+            .withColumn("share", F.col("hits") / F.col("lines")))
+
+    def own(column: str) -> Column:
+        return F.max(F.when(F.col("replicate") == 0, F.col(column))).alias(column)
+
+    shares = F.sort_array(F.collect_list(F.when(F.col("replicate") > 0, F.col("share"))))
+    complete = F.size("shares") == replicates
+    return sums.groupBy(by).agg(own("lines"), own("hits"), own("share"), shares.alias("shares")).select(
+        by, "lines", "hits", "share", F.when(complete, F.get("shares", F.lit(tail - 1))).alias("low"),
+        F.when(complete, F.get("shares", F.lit(replicates - tail))).alias("high"))

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from wordmill.functions.estimates import distinct_estimate, distinct_sketch, proportion
 from wordmill.functions.tokens import WORD_PATTERN, casefold_words, tokens
+from wordmill.operators import phrases as P
 from wordmill.operators import words as W
 from wordmill.operators.sampling import sample_rows
+from wordmill.operators.variants import one_edit_pairs
 from wordmill.session import fresh_folder
 from wordmill.sources.tables import read_table
 from wordmill.sources.text import read_text_lines, write_text
@@ -17,6 +19,9 @@ from wordmill.sources.text import read_text_lines, write_text
 SAMPLE_FRACTION = 0.1
 SAMPLE_SEED = 42
 
+# Wording of licences, to find out where text is reused, and a very common pair of words.
+SEARCHED_PHRASES = ("all rights reserved", "licensed under", "of the")
+
 
 def _docs(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "documents")
@@ -155,3 +160,39 @@ def conversation_word_count_by_role(spark: SparkSession, folder: str) -> DataFra
 def document_keywords(spark: SparkSession, folder: str) -> DataFrame:
     """The ten words that best tell each document from the others, by TF-IDF."""
     return W.keywords(read_table(spark, folder, "documents"), "doc_id")
+
+
+def phrase_search(spark: SparkSession, folder: str, phrases: tuple[str, ...] = SEARCHED_PHRASES) -> DataFrame:
+    """Index all words with their positions, and look up where ``phrases`` stand:
+    ``(phrase, doc_id, pos)``."""
+    index = fresh_folder(spark, "word-index")
+    P.write_word_index(_docs(spark, folder), index)
+    return P.find_phrases(spark, index, phrases)
+
+
+def frequent_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """Stock phrases: ``(phrase, words, docs, n, is_longest)`` for word sequences of any
+    length that 2% of the documents share."""
+    return P.frequent_phrases(_docs(spark, folder))
+
+
+def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Likely typing errors: all pairs of words one edit apart, with their counts."""
+    return one_edit_pairs(word_count_casefold(spark, folder))
+
+
+LENGTH_QUANTILES = (0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99)
+
+
+def document_length_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """``(lang, q, documents, length_estimate)``: how many words documents have, as
+    percentiles whose rank is off by at most 0.1% of a language's documents.
+
+    Each task sums lengths up in a quantile summary per language, and only summaries move.
+    """
+    length = F.size(tokens(F.col("text")))
+    summed = _docs(spark, folder).where("text is not null").groupBy("lang").agg(
+        F.count("*").alias("documents"), F.percentile_approx(length, list(LENGTH_QUANTILES), 1000).alias("lengths"))
+    qs = F.array(*map(F.lit, LENGTH_QUANTILES))
+    return summed.select("lang", "documents", F.inline(F.arrays_zip(qs.alias("q"), F.col("lengths").cast("array<bigint>").alias(
+        "length_estimate")))).select("lang", "q", "documents", "length_estimate")

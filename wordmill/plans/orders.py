@@ -9,6 +9,7 @@ from wordmill.functions.draws import uniform
 from wordmill.functions.estimates import proportion
 from wordmill.operators import estimates as E
 from wordmill.operators import sampling as S
+from wordmill.operators.priority import priority_sample
 from wordmill.sources.tables import read_table
 
 FRACTION = 0.1
@@ -75,3 +76,16 @@ def lineitem_cluster_sample(spark: SparkSession, folder: str) -> DataFrame:
         F.count(F.when(F.col("l_returnflag") == "R", F.lit(1))).alias("hits"))
     estimate, std_error = proportion(F.col("hits"), F.col("n"))
     return counts.select(F.col("orders").cast("long"), "n", "hits", estimate, std_error)
+
+
+def weighted_lineitem_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """1,000 order lines drawn by price, from which the total price of any group of lines
+    can be estimated with its error."""
+    return priority_sample(read_table(spark, folder, "lineitem"), "l_extendedprice", ["l_orderkey", "l_linenumber"])
+
+
+def bootstrap_share_interval(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of returned lines per supplier, with a 95% interval from 200 replicates that
+    reweight whole orders."""
+    shares = E.bootstrap_share(read_table(spark, folder, "lineitem"), "l_suppkey", "l_orderkey", F.col("l_returnflag") == "R")
+    return shares.withColumnRenamed("hits", "returned")

@@ -56,3 +56,48 @@ FROM (SELECT count(DISTINCT l_orderkey) AS orders, count(*) AS n,
              count(*) FILTER (WHERE l_returnflag = 'R') AS hits
       FROM lineitem WHERE {_U.format(name='sample', key='l_orderkey')} < 0.1)
 """
+
+# Drawn with chances that grow with price; the greatest priority left out gives the estimates.
+PRICE_SAMPLE_SQL = """
+WITH lines AS (
+    SELECT *, row_number() OVER (
+        PARTITION BY l_orderkey, l_linenumber
+        ORDER BY l_partkey NULLS LAST, l_suppkey NULLS LAST, l_quantity NULLS LAST, l_extendedprice NULLS LAST, l_discount NULLS LAST,
+                 l_tax NULLS LAST, l_returnflag NULLS LAST, l_linestatus NULLS LAST, l_shipdate NULLS LAST) - 1 AS copy
+    FROM lineitem WHERE l_extendedprice > 0 AND isfinite(l_extendedprice)
+), drawn AS (
+    SELECT *, l_extendedprice / (1 - ('0x' || substr(md5('42:weighted:' || l_orderkey || ':' || coalesce(l_linenumber::VARCHAR, '') || ':'
+                                                         || copy), 1, 6))::BIGINT / 16777216.0) AS priority
+    FROM lines
+), ranked AS (
+    SELECT *, row_number() OVER (ORDER BY priority DESC, l_orderkey, l_linenumber NULLS LAST, copy) AS place FROM drawn
+), threshold AS (
+    SELECT coalesce(max(priority), 0) AS t FROM ranked WHERE place > 1000
+)
+SELECT ranked.* EXCLUDE (priority, place), greatest(l_extendedprice, t) AS price_estimate, t * greatest(t - l_extendedprice, 0) AS variance
+FROM ranked, threshold WHERE place <= 1000
+"""
+
+# Weights are Poisson(1) numbers drawn per order and replicate.
+RETURNED_SHARE_INTERVAL_SQL = """
+WITH steps AS (
+    SELECT m, (SELECT sum(1 / factorial(i::INT)) FROM range(m + 1) t(i)) / exp(1) AS p FROM range(12) s(m)
+), counts AS (
+    SELECT l_suppkey, l_orderkey, count(*) AS lines, count(*) FILTER (l_returnflag = 'R') AS returned FROM lineitem GROUP BY ALL
+), draws AS (
+    SELECT l_orderkey, r, ('0x' || substr(md5('42:boot' || r || ':' || l_orderkey), 1, 6))::BIGINT / 16777216.0 AS u
+    FROM (SELECT DISTINCT l_orderkey FROM lineitem), range(1, 201) t(r)
+), weights AS (
+    SELECT l_orderkey, r, (SELECT count(*) FROM steps WHERE p <= u) AS w FROM draws
+), replicates AS (
+    SELECT l_suppkey, r, sum(w * returned) / nullif(sum(w * lines), 0) AS share FROM counts JOIN weights USING (l_orderkey) GROUP BY ALL
+), intervals AS (
+    SELECT l_suppkey, CASE WHEN count(share) = 200 THEN list_sort(list(share))[5] END AS low,
+           CASE WHEN count(share) = 200 THEN list_sort(list(share))[196] END AS high
+    FROM replicates GROUP BY ALL
+), totals AS (
+    SELECT l_suppkey, sum(lines)::BIGINT AS lines, sum(returned)::BIGINT AS returned FROM counts GROUP BY ALL
+)
+SELECT t.l_suppkey, lines, returned, returned / lines AS share, low, high
+FROM totals t JOIN intervals i ON t.l_suppkey IS NOT DISTINCT FROM i.l_suppkey
+"""

@@ -10,6 +10,7 @@ from wordmill.operators.commits import commit, last_commit, read_part
 from wordmill.operators.montecarlo import pi_convergence as pi_convergence_of
 from wordmill.operators.montecarlo import pi_trials
 from wordmill.session import fresh_folder
+from wordmill.functions.tokens import strip_space
 from wordmill.sources.tables import read_table
 
 DEFAULT_SLICES = 2
@@ -55,3 +56,22 @@ def merge_runs(spark: SparkSession, table_root: str, incoming: DataFrame) -> Dat
 def run_latest_state(spark: SparkSession, folder: str) -> DataFrame:
     """One current record per run, merged into a fresh run table."""
     return merge_runs(spark, fresh_folder(spark, "run-state"), read_table(spark, folder, "trial_runs"))
+
+
+def run_failures_by_resources(spark: SparkSession, folder: str) -> DataFrame:
+    """Attempts, failures and requested memory per cluster size, each resubmission counted.
+
+    ``memory_mb`` is null where the memory isn't digits followed by m or g; a driver takes
+    512 MiB, and every pod 64 MiB more than its memory.
+    """
+    typed = F.lower(strip_space(F.col("executor_memory")))
+    size = F.regexp_extract(typed, "^([0-9]+)[mg]$", 1)
+    memory = F.when(size != "", size.try_cast("bigint") * F.when(typed.endswith("g"), 1024).otherwise(1))
+    state = F.upper(strip_space(F.col("state")))
+    attempts = read_table(spark, folder, "trial_runs").distinct()
+    keys = ["driver_cores", "executor_instances", "memory_mb"]
+    counts = attempts.withColumn("memory_mb", memory).groupBy(*keys).agg(
+        F.count("*").alias("attempts"), F.count_if(state == "COMPLETED").alias("completed"), F.count_if(state == "FAILED").alias("failed"))
+    return counts.select(*keys, "attempts", "completed", "failed",
+                         F.try_divide(F.col("failed"), F.col("completed") + F.col("failed")).alias("failed_share"),
+                         (512 + 64 + F.col("executor_instances") * (F.col("memory_mb") + 64)).alias("requested_mb"))

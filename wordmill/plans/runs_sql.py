@@ -45,3 +45,18 @@ SELECT run_id, slices_done, n, CAST(hits AS BIGINT) AS hits, 4 * hits / n AS est
        4 * sqrt((hits / n) * (1 - hits / n) / n) AS std_error
 FROM c
 """
+
+FAILURES_BY_RESOURCES_SQL = r"""
+WITH attempts AS (
+    SELECT *, lower(trim(executor_memory, E' \t\n\r')) AS typed, upper(trim(state, E' \t\n\r')) AS ended FROM (SELECT DISTINCT * FROM trial_runs)
+), sized AS (
+    SELECT *, CASE WHEN regexp_full_match(typed, '[0-9]+m') THEN typed[:-2]::BIGINT WHEN regexp_full_match(typed, '[0-9]+g') THEN typed[:-2]::BIGINT * 1024
+              END AS memory_mb
+    FROM attempts
+), counts AS (
+    SELECT driver_cores, executor_instances, memory_mb, count(*) AS attempts, count(*) FILTER (ended = 'COMPLETED') AS completed,
+           count(*) FILTER (ended = 'FAILED') AS failed
+    FROM sized GROUP BY ALL
+)
+SELECT *, failed / nullif(completed + failed, 0) AS failed_share, 576 + executor_instances * (memory_mb + 64) AS requested_mb FROM counts
+"""

@@ -16,17 +16,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wordmill.functions.estimates import distinct_estimate, distinct_sketch
-from wordmill.functions.tokens import is_blank, tokens
+from wordmill.functions.tokens import tokens
 from wordmill.operators import feed as FD
 from wordmill.operators import words as W
 from wordmill.operators.dedup import first_rows
-from wordmill.plans.feed import TEN_MINUTES, daily_snapshots, quarantined, sampled_feed, source_health, words_by_arrival_day
+from wordmill.plans.feed import daily_snapshots, quarantined, sampled_feed, source_health, words_by_arrival_day
 from wordmill.streaming.sinks import changelog, read_changelog, read_epochs, write_epoch
 
 AVAILABLE_NOW = {"availableNow": True}
 
 
-def _start(df: DataFrame, checkpoint: str, mode: str, trigger: dict | None, foreach=None,
+def start_query(df: DataFrame, checkpoint: str, mode: str, trigger: dict | None, foreach=None,
            path: str | None = None) -> StreamingQuery:
     writer = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
     if trigger:
@@ -52,7 +52,8 @@ DEDUP_SCHEMA = ("source STRING, seq BIGINT, batch_id BIGINT, event_time TIMESTAM
 
 def start_message_ledger(feed: DataFrame, out: str, checkpoint: str,
                          counted: dict[str, Callable[[DataFrame], DataFrame]] | None = None,
-                         trigger: dict | None = AVAILABLE_NOW) -> StreamingQuery:
+                         trigger: dict | None = AVAILABLE_NOW,
+                         after: Callable[[SparkSession, int], None] | None = None) -> StreamingQuery:
     """Keep the message table (first copy plus ``copies``) current.
 
     A stateful aggregation keyed on ``(source, seq)`` picks the first copy
@@ -62,7 +63,8 @@ def start_message_ledger(feed: DataFrame, out: str, checkpoint: str,
     ``out/<name>``: those of new messages, and where a late copy comes before the
     one counted so far, the new rows and the old ones with ``-n``.  Only messages
     with several copies are looked up in earlier epochs.  Each output is written
-    once per epoch; a replay keeps a completed write.
+    once per epoch; a replay keeps a completed write.  ``after`` is called with each
+    epoch once its outputs are written.
     """
     counted = counted or {}
 
@@ -86,8 +88,10 @@ def start_message_ledger(feed: DataFrame, out: str, checkpoint: str,
         for name, count in counted.items():
             rows = count(added).unionByName(count(dropped).withColumn("n", -F.col("n")))
             write_epoch(rows, f"{out}/{name}", epoch_id)
+        if after is not None:
+            after(spark, epoch_id)
 
-    return _start(FD.messages(feed), checkpoint, "update", trigger, foreach=write)
+    return start_query(FD.messages(feed), checkpoint, "update", trigger, foreach=write)
 
 
 def start_dedup(feed: DataFrame, out: str, checkpoint: str,
@@ -124,7 +128,7 @@ def start_daily_snapshots(feed: DataFrame, out: str, checkpoint: str,
     the days on which anything arrived."""
     days = feed.groupBy(FD.utc_day(F.col("arrival_time")).alias("day")).agg(F.count(F.lit(1)).alias("rows"))
     return [start_message_ledger(feed, f"{out}/ledger", f"{checkpoint}/ledger", {"counts": words_by_arrival_day}, trigger),
-            _start(days, f"{checkpoint}/days", "update", trigger, foreach=changelog(f"{out}/days"))]
+            start_query(days, f"{checkpoint}/days", "update", trigger, foreach=changelog(f"{out}/days"))]
 
 
 def write_daily_snapshots(spark: SparkSession, out: str, table: str) -> DataFrame:
@@ -153,7 +157,7 @@ def start_distinct_words(feed: DataFrame, out: str, checkpoint: str,
     fixed-size sketch per source, and the table keeps the mergeable sketch."""
     exploded = feed.select("source", F.explode(tokens(F.col("line"))).alias("word"))
     sketches = exploded.groupBy("source").agg(distinct_sketch(F.col("word")).alias("sketch"))
-    return _start(sketches, checkpoint, "update", trigger, foreach=changelog(out))
+    return start_query(sketches, checkpoint, "update", trigger, foreach=changelog(out))
 
 
 def read_distinct_words(spark: SparkSession, out: str) -> DataFrame:
@@ -167,7 +171,7 @@ def start_sample(feed: DataFrame, out: str, checkpoint: str, fraction: float = 0
                  trigger: dict | None = AVAILABLE_NOW) -> StreamingQuery:
     """Append the rows of sampled messages to a Parquet table (exactly once
     through the file sink's log)."""
-    return _start(sampled_feed(feed, fraction), checkpoint, "append", trigger, path=out)
+    return start_query(sampled_feed(feed, fraction), checkpoint, "append", trigger, path=out)
 
 
 def start_quarantine(feed: DataFrame, out: str, checkpoint: str,
@@ -181,7 +185,7 @@ def start_quarantine(feed: DataFrame, out: str, checkpoint: str,
             write_epoch(quarantined(batch), f"{out}/quarantine", epoch_id)
         finally:
             batch.unpersist()
-    return _start(feed, checkpoint, "append", trigger, foreach=write)
+    return start_query(feed, checkpoint, "append", trigger, foreach=write)
 
 
 QUARANTINE_SCHEMA = "source STRING, seq BIGINT, batch_id BIGINT, arrival_time TIMESTAMP, reason STRING"
@@ -203,8 +207,8 @@ def start_vocabulary(feed: DataFrame, out: str, checkpoint: str,
     rows = feed.groupBy("batch_id").agg(F.count(F.lit(1)).alias("rows"))
     first_seen = (feed.select("batch_id", F.explode(tokens(F.col("line"))).alias("word"))
                   .groupBy("word").agg(F.min("batch_id").alias("first_batch")))
-    return [_start(rows, f"{checkpoint}/rows", "update", trigger, foreach=changelog(f"{out}/rows")),
-            _start(first_seen, f"{checkpoint}/words", "update", trigger, foreach=changelog(f"{out}/words"))]
+    return [start_query(rows, f"{checkpoint}/rows", "update", trigger, foreach=changelog(f"{out}/rows")),
+            start_query(first_seen, f"{checkpoint}/words", "update", trigger, foreach=changelog(f"{out}/words"))]
 
 
 def read_vocabulary(spark: SparkSession, out: str) -> DataFrame:
@@ -215,58 +219,3 @@ def read_vocabulary(spark: SparkSession, out: str) -> DataFrame:
         "batch_id", "rows", F.coalesce(F.col("new_words"), F.lit(0)).cast("long").alias("new_words"))
     running = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, 0)
     return per_batch.withColumn("vocabulary", F.sum("new_words").over(running).cast("long"))
-
-
-# ---- event-time windows ------------------------------------------------------------
-
-def start_batch_stats(feed: DataFrame, out: str, checkpoint: str,
-                      trigger: dict | None = AVAILABLE_NOW) -> StreamingQuery:
-    """Rows and greatest event time per arrival batch (over every row)."""
-    stats = feed.groupBy("batch_id").agg(F.count(F.lit(1)).alias("rows"),
-                                         F.max(F.unix_micros("event_time")).alias("max_event"))
-    return _start(stats, checkpoint, "update", trigger, foreach=changelog(out))
-
-
-def start_windows(feed: DataFrame, out: str, checkpoint: str,
-                  trigger: dict | None = AVAILABLE_NOW) -> list[StreamingQuery]:
-    """The message ledger and the per-batch event-time maxima.
-
-    Together they determine every batch's watermark (greatest event time of
-    earlier batches minus one hour) and which first copies fall in windows
-    that were still open, so window counts are read from them exactly.
-    """
-    return [start_message_ledger(feed, f"{out}/ledger", f"{checkpoint}/ledger", trigger=trigger),
-            start_batch_stats(feed, f"{out}/batches", f"{checkpoint}/batches", trigger=trigger)]
-
-
-def _kept_in_windows(spark: SparkSession, out: str) -> DataFrame:
-    maxima = read_changelog(spark, f"{out}/batches", ["batch_id"], "batch_id BIGINT, rows BIGINT, max_event BIGINT")
-    return FD.in_time(read_dedup(spark, f"{out}/ledger"), FD.watermarks_from_maxima(maxima), TEN_MINUTES)
-
-
-def _closed(spark: SparkSession, out: str, table: DataFrame) -> DataFrame:
-    """Windows the watermark has passed: they can no longer change."""
-    maxima = read_changelog(spark, f"{out}/batches", ["batch_id"], "batch_id BIGINT, rows BIGINT, max_event BIGINT")
-    latest = maxima.agg(F.max("max_event")).first()[0]
-    if latest is None:
-        return table.limit(0)
-    return table.where(F.unix_micros("window_end") <= F.lit(latest - FD.WATERMARK_DELAY_MICROS))
-
-
-def read_windowed_word_count(spark: SparkSession, out: str, closed_only: bool = False) -> DataFrame:
-    kept = _kept_in_windows(spark, out)
-    exploded = kept.select("window_start", "window_end", F.explode(tokens(F.col("line"))).alias("word"))
-    total = exploded.groupBy("window_start", "window_end", "word").agg(F.count(F.lit(1)).alias("n"))
-    return _closed(spark, out, total) if closed_only else total
-
-
-def read_windowed_line_counts(spark: SparkSession, out: str, closed_only: bool = False) -> DataFrame:
-    kept = _kept_in_windows(spark, out)
-    total = kept.groupBy("source", "window_start", "window_end").agg(
-        F.count(F.lit(1)).alias("messages"),
-        F.count(F.when(is_blank(F.col("line")), F.lit(1))).alias("blank"))
-    return _closed(spark, out, total) if closed_only else total
-
-
-start_windowed_word_count = start_windows
-start_windowed_line_counts = start_windows
