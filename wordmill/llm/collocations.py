@@ -34,7 +34,7 @@ SPACES = b" \t"
 SPARE = 4
 
 # A task adds up so many occurrences before it sends their counts on.
-BUFFERED = 1 << 22
+BUFFERED = 1 << 21
 
 # What has passed is marked in a table of bits that goes to every task: 16 bits for each
 # phrase, within these bounds (128 kB to 128 MB).  Two phrases on one bit cost time only.
@@ -214,7 +214,7 @@ def counted_phrases(documents: DataFrame, allowed: dict[int, np.ndarray], min_co
                             spans = zip(words.start[place:place + length], words.end[place:place + length])
                             names[h] = languages[words.text[place]], length, b" ".join([words.data[a:b] for a, b in spans]).decode()
                     hashes, counts = summed(np.concatenate((hashes, different)), np.concatenate((counts, n)))
-                if len(hashes) >= BUFFERED // 8:
+                if len(hashes) >= BUFFERED // 4:
                     yield named()
                     names, hashes, counts = {}, hashes[:0], counts[:0]
         yield named()
