@@ -36,6 +36,11 @@ SPARE = 4
 # A task adds up so many occurrences before it sends their counts on.
 BUFFERED = 1 << 21
 
+# Phrases are dealt to so many hash partitions for each of Spark's, and a task takes as many
+# of them as hold about so many bytes of hashes.
+PARTS_PER_TASK = 4
+TASK_BYTES = 8 << 20
+
 # What has passed is marked in a table of bits that goes to every task: 16 bits for each
 # phrase, within these bounds (128 kB to 128 MB).  Two phrases on one bit cost time only.
 LEAST_BITS, MOST_BITS = 20, 30
@@ -123,7 +128,7 @@ def frequent(documents: DataFrame, lengths: tuple[int, ...], min_count: int, all
     Only phrases are looked at whose parts are marked in ``allowed``, by their length.
     """
     spark = documents.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = PARTS_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions"))
     tables = spark.sparkContext.broadcast(allowed)
 
     def counted(found: list[np.ndarray]) -> pd.DataFrame:
@@ -149,7 +154,9 @@ def frequent(documents: DataFrame, lengths: tuple[int, ...], min_count: int, all
             yield counted(found)
 
     counts = materialise(documents.mapInPandas(count, "part int, mass long, hashes binary, counts binary"), "phrase-counts")
-    masses = dict(counts.groupBy("part").agg(F.sum("mass")).collect())
+    sizes = counts.groupBy("part").agg(F.sum("mass").alias("mass"), F.sum(F.length("hashes")).alias("bytes")).collect()
+    masses = {row["part"]: row["mass"] for row in sizes}
+    tasks = min(sum(row["bytes"] for row in sizes) // TASK_BYTES + 1, parts)
 
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         part, summary = None, Summary(0)
@@ -161,7 +168,7 @@ def frequent(documents: DataFrame, lengths: tuple[int, ...], min_count: int, all
                 summary.merge(np.frombuffer(row.hashes, np.uint64), np.frombuffer(row.counts, np.int32))
         yield pd.DataFrame({"hash": summary.frequent(min_count).view(np.int64)})
 
-    ordered = counts.select("part", "hashes", "counts").repartition(parts, "part").sortWithinPartitions("part")
+    ordered = counts.select("part", "hashes", "counts").repartition(tasks, "part").sortWithinPartitions("part")
     return bit_table(materialise(ordered.mapInPandas(summarise, "hash long"), "frequent"))
 
 
