@@ -34,7 +34,7 @@ SPACES = b" \t"
 SPARE = 4
 
 # A task adds up so many occurrences before it sends their counts on.
-BUFFERED = 1 << 21
+BUFFERED = 1 << 20
 
 # Phrases are dealt to so many hash partitions for each of Spark's, and a task takes as many
 # of them as hold about so many bytes of hashes.
