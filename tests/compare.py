@@ -9,7 +9,7 @@ import duckdb
 import pandas as pd
 
 TABLES = ["documents", "orders", "lineitem", "conversations", "trial_runs", "text_lines",
-          "text_files", "stop_words"]
+          "text_files", "backup_files", "stop_words"]
 
 
 def duckdb_rows(folder: str, sql: str) -> pd.DataFrame:

@@ -53,6 +53,8 @@ CASES = [
     (feed.windowed_stream_word_count, feed_sql.WINDOWED_WORD_COUNT_SQL),
     (feed.stream_windowed_line_counts, feed_sql.WINDOWED_LINE_COUNTS_SQL),
     (feed.stream_vocabulary_growth, feed_sql.VOCABULARY_GROWTH_SQL),
+    (files.backup_coverage, files_sql.BACKUP_COVERAGE_SQL),
+    (feed.feed_gaps, feed_sql.FEED_GAPS_SQL),
     (feed.top_words_per_source, feed_sql.TOP_10_WORDS_PER_SOURCE_SQL),
 ]
 

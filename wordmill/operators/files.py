@@ -59,6 +59,31 @@ def duplicate_contents(listing: DataFrame) -> DataFrame:
     return files.join(copies, "content_md5").select("path", "file_id", "content_md5", "byte_length", "copies")
 
 
+def backed_up_contents(backup: DataFrame) -> DataFrame:
+    """``(digest, backup_path)``: the contents that current backup files hold, each with
+    the first path that holds it."""
+    current = current_measures(backup, digest=F.sha2("content", 256)).where("digest IS NOT NULL")
+    return current.groupBy("digest").agg(F.min("path").alias("backup_path"))
+
+
+def restorable(listing: DataFrame, backed_up: DataFrame) -> DataFrame:
+    """``(path, file_id, status, held_file_id, backup_path)``: whether each current file
+    can be restored from the contents ``backed_up``.
+
+    ``status`` is 'unreadable' without content, 'backed_up', 'outdated' where only an
+    earlier version is held (the latest such is named), or 'missing'.
+    """
+    versions = listing.where(~is_hidden(F.col("path"))).select("path", "modified_at", "file_id", F.sha2("content", 256).alias("digest"))
+    place = ["modified_at", "file_id"]
+    found = versions.join(backed_up, "digest", "left").groupBy("path").agg(
+        F.max(F.struct(*place, F.col("digest").isNull().alias("unreadable"))).alias("now"),
+        F.max(F.when(F.col("backup_path").isNotNull(), F.struct(*place, "backup_path"))).alias("held"))
+    status = (F.when(F.col("now.unreadable"), "unreadable").when(F.col("held.file_id") == F.col("now.file_id"), "backed_up")
+              .when(F.col("held").isNotNull(), "outdated").otherwise("missing"))
+    return found.select("path", F.col("now.file_id").alias("file_id"), status.alias("status"), *(
+        F.when(~F.col("now.unreadable"), F.col(f"held.{c}")).alias(name) for c, name in [("file_id", "held_file_id"), ("backup_path", "backup_path")]))
+
+
 def version_changes(listing: DataFrame) -> DataFrame:
     """``(file_id, previous_file_id, path, lines_added, lines_removed, lines_kept)``
     of each readable version against the one before it.

@@ -15,6 +15,7 @@ from wordmill.functions.estimates import distinct_estimate, distinct_sketch, pro
 from wordmill.functions.text import nfkc_lower
 from wordmill.functions.tokens import WORD_PATTERN, casefold_words, is_blank, strip_space, tokens
 from wordmill.operators import feed as FD
+from wordmill.operators import gaps as GP
 from wordmill.operators import words as W
 from wordmill.operators.sampling import SAMPLE_DRAW
 from wordmill.sources.tables import read_table
@@ -186,6 +187,15 @@ def word_count_incremental_snapshot(spark: SparkSession, folder: str) -> DataFra
     return daily_snapshots(words_by_arrival_day(FD.messages(feed)), feed.select(FD.utc_day(F.col("arrival_time")).alias("day")))
 
 
+# ---- missing messages ----------------------------------------------------------
+
+def feed_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Offsets that each source still owed at the end of every arrival day, as ranges."""
+    feed = _feed(spark, folder)
+    days = feed.agg(F.collect_set(FD.utc_day(F.col("arrival_time")))).scalar()
+    return GP.missing_ranges(GP.merge_ranges(GP.shown_on(GP.arrived_ranges(feed), days)))
+
+
 # ---- per-source health and lateness ------------------------------------------
 
 def source_health(msgs: DataFrame) -> DataFrame:

@@ -98,3 +98,12 @@ TOP_10_WORDS_PER_SOURCE_SQL = f"""
 SELECT source, CAST(row_number() OVER (PARTITION BY source ORDER BY n DESC, word) AS INTEGER) AS rank, word, n
 FROM ({MESSAGE_WORD_COUNT_BY_SOURCE_SQL}) QUALIFY rank <= 10
 """
+
+FEED_GAPS_SQL = """
+WITH arrived AS (SELECT source, seq, min(arrival_time::DATE) AS since FROM text_lines GROUP BY source, seq),
+     days AS (SELECT DISTINCT arrival_time::DATE AS day FROM text_lines),
+     shown AS (SELECT day, source, seq, lead(seq) OVER (PARTITION BY day, source ORDER BY seq) AS next
+               FROM arrived JOIN days ON since <= day)
+SELECT day, source, seq + 1 AS first_missing, next - 1 AS last_missing, next - seq - 1 AS missing
+FROM shown WHERE next > seq + 1
+"""

@@ -137,6 +137,17 @@ def file_version_changes(spark: SparkSession, folder: str) -> DataFrame:
     return FL.version_changes(_listing(spark, folder))
 
 
+def backup_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the backup could restore each current text file, and from which path.
+
+    The backup's contents are written out first: many files can share one content, and
+    Spark splits such a key only where no aggregate stands before the join.
+    """
+    contents = fresh_folder(spark, "backup-contents")
+    FL.backed_up_contents(read_table(spark, folder, "backup_files")).write.parquet(contents)
+    return FL.restorable(_listing(spark, folder), spark.read.parquet(contents))
+
+
 # ---- incremental per-path word counts ---------------------------------------
 
 def _path_words(files: DataFrame) -> DataFrame:
