@@ -131,3 +131,11 @@ def test_weighted_samples_estimate_totals(spark):
         off.append((estimate - total) / variance ** 0.5)
     assert sum(abs(x) < 2 for x in off) >= 21 and abs(sum(off)) / 25 < 0.7
     assert priority_sample(lines, "price", ["o", "l"], 5000).agg(F.sum("price_estimate")).first()[0] == pytest.approx(sum(r[3] for r in rows[:4000]))
+
+
+def test_rests_of_words_are_not_sent_to_every_task(spark):
+    """They are many times the size of the vocabulary that they are estimated by."""
+    counts = spark.createDataFrame([("cat", 3), ("cut", 2), ("cats", 1)], "word string, n long")
+    pairs = one_edit_pairs(counts)
+    assert {(r["word"], r["variant"]) for r in pairs.collect()} == {("cat", "cut"), ("cat", "cats")}
+    assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()

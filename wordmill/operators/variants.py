@@ -24,8 +24,10 @@ def one_edit_pairs(counts: DataFrame) -> DataFrame:
     first = F.expr("at = 1 or substring(word, at, 1) != substring(word, at - 1, 1)")
     cut = counts.select("word", "n", at.alias("at")).select("word", "n", "at", F.xxhash64(rest).alias("rest"), first.alias("first"))
     other = counts.select(F.col("word").alias("other"), F.col("n").alias("other_n"))
-    shorter = cut.where("first").join(other.withColumn("rest", F.xxhash64("other")), "rest")
-    replaced = (cut.join(cut.select("at", "rest", F.col("word").alias("other"), F.col("n").alias("other_n")), ["at", "rest"])
+    # The planner takes the rests for as small as the vocabulary, of which they are many times
+    # the size, so both sides are sorted: neither may be gathered and sent to every task.
+    shorter = cut.where("first").join(other.withColumn("rest", F.xxhash64("other")).hint("merge"), "rest")
+    replaced = (cut.join(cut.select("at", "rest", F.col("word").alias("other"), F.col("n").alias("other_n")).hint("merge"), ["at", "rest"])
                 .where("word < other"))
     columns = ["word", "n", "other", "other_n"]
     # Rests are compared by hash, so each pair is checked.
