@@ -7,14 +7,16 @@ so only one small row per group and partition is shuffled.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordmill.functions.draws import DRAW_SCALE, uniform
 from wordmill.functions.estimates import proportion
+from wordmill.functions.md5_draws import draw_numbers
 from wordmill.operators.sampling import SAMPLE_DRAW, check_fraction
 
 
@@ -96,10 +98,46 @@ def estimates_by_fraction(df: DataFrame, key: str | Column, predicate: Column,
     return long.select(F.col("fraction").cast("double"), "n", "hits", estimate, std_error)
 
 
-def poisson_weight(draw: Column) -> Column:
-    """A Poisson(1) number from a uniform draw: how many ``m`` have P(X <= m) <= ``draw``."""
-    reached = [sum(1 / math.factorial(i) for i in range(m + 1)) / math.e for m in range(12)]
-    return reduce(lambda a, b: a + b, ((draw >= F.lit(p)).cast("int") for p in reached))
+# A draw of at least the m-th of these, in steps of 1 / DRAW_SCALE, gives a Poisson(1) number above m.
+POISSON_STEPS = [math.ceil(sum(1 / math.factorial(i) for i in range(m + 1)) / math.e * DRAW_SCALE) for m in range(12)]
+
+
+def poisson_weights(prefix: str, keys: Sequence[np.ndarray]) -> np.ndarray:
+    """A Poisson(1) number for each row of the tables of bytes ``keys``, one table after the other."""
+    draws = np.concatenate([draw_numbers(prefix.encode(), key) for key in keys])
+    weights = np.zeros(len(draws), np.uint8)
+    for step in POISSON_STEPS:
+        weights += (draws >= np.uint32(step)).view(np.uint8)
+    return weights
+
+
+def replicate_sums(rows: pa.RecordBatch, replicates: int, seed: int) -> pa.RecordBatch:
+    """``by, sums`` for rows of ``by, cluster, lines, hits``: the weighted lines and hits of each replicate.
+
+    Replicate 0 is the table itself.
+    """
+    groups = rows.column(0).dictionary_encode(null_encoding="encode")
+    order = np.argsort(groups.indices.to_numpy(), kind="stable")
+    rows, codes = rows.take(pa.array(order)), groups.indices.to_numpy()[order]
+    texts = [None if key is None else key.encode() for key in rows.column(1).to_pylist()]
+    lengths = np.array([-1 if text is None else len(text) for text in texts])
+    # Keys of one length make a table of bytes. A cluster without a key has no draw and no weight.
+    same = [(length, np.flatnonzero(lengths == length)) for length in np.unique(lengths[lengths >= 0])]
+    drawn = np.concatenate([np.empty(0, np.int64), *(at for _, at in same)]).astype(np.int64)
+    keys = [np.frombuffer(b"".join(texts[i] for i in at), np.uint8).reshape(len(at), length) for length, at in same]
+    starts = np.flatnonzero(np.diff(codes, prepend=-1))
+    values = np.stack([rows.column(i).to_numpy() for i in (2, 3)])
+    sums = np.empty((len(starts), replicates + 1, 2), np.int64)
+    weights = np.ones(len(codes), np.uint8)
+    for replicate in range(replicates + 1):
+        if replicate:
+            weights = np.zeros(len(codes), np.uint8)
+            if keys:
+                weights[drawn] = poisson_weights(f"{seed}:boot{replicate}:", keys)
+        sums[:, replicate] = np.add.reduceat(values * weights, starts, axis=1).T
+    lists = [pa.ListArray.from_arrays(np.arange(0, len(starts) * (replicates + 1) + 1, replicates + 1, dtype=np.int32), sums[:, :, i].ravel())
+             for i in (0, 1)]
+    return pa.RecordBatch.from_arrays([groups.dictionary.take(pa.array(codes[starts])), *lists], ["by", "lines", "hits"])
 
 
 def bootstrap_share(rows: DataFrame, by: str, cluster: str, hit: Column, replicates: int = 200, tail: int = 5, seed: int = 42) -> DataFrame:
@@ -108,18 +146,23 @@ def bootstrap_share(rows: DataFrame, by: str, cluster: str, hit: Column, replica
     Each replicate gives every ``cluster`` a Poisson weight that depends on its key only, so
     rows of one cluster stay together wherever they are.  ``low`` and ``high`` are the
     ``tail``-th smallest and greatest of the replicates' shares, null if a replicate has no
-    weight at all.  Rows are counted per cluster first, and all replicates are summed in
-    one pass.
+    weight at all.  Rows are counted per cluster first.  Those of a group are then brought next
+    to each other, a large group over several tasks, and all replicates are summed where they are.
     """
     counts = rows.groupBy(by, cluster).agg(F.count("*").alias("lines"), F.count_if(hit).alias("hits"))
-    number = F.explode(F.sequence(F.lit(0), F.lit(replicates))).alias("replicate")
-    clusters = counts.groupBy(cluster).agg(F.collect_list(F.struct(by, "lines", "hits")).alias("groups")).select(cluster, "groups", number)
-    draw = F.conv(F.substring(F.md5(F.concat(F.lit(f"{seed}:boot"), F.col("replicate").cast("string"), F.lit(":"), F.col(cluster).cast("string"))),
-                              1, 6), 16, 10).cast("long") / F.lit(DRAW_SCALE)
-    # Replicate 0 is the table itself.
-    weighted = clusters.withColumn("weight", F.when(F.col("replicate") == 0, 1).otherwise(poisson_weight(draw))).where("weight > 0")
-    sums = (weighted.select("replicate", "weight", F.inline("groups")).groupBy(by, "replicate")
-            .agg(F.sum(F.col("weight") * F.col("lines")).alias("lines"), F.sum(F.col("weight") * F.col("hits")).alias("hits"))
+    # An explicit number keeps small tables, which take as much time per row, from ending up in a few tasks.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    near = counts.repartitionByRange(tasks, by, cluster).sortWithinPartitions(by)
+
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                yield replicate_sums(batch, replicates, seed)
+
+    kind = rows.select(F.col(by).alias("by")).schema["by"].dataType.simpleString()
+    parts = near.select(by, F.col(cluster).cast("string"), "lines", "hits").mapInArrow(summed, f"by {kind}, lines array<bigint>, hits array<bigint>")
+    sums = (parts.select(F.col("by").alias(by), F.posexplode(F.arrays_zip("lines", "hits")).alias("replicate", "sums"))
+            .groupBy(by, "replicate").agg(F.sum("sums.lines").alias("lines"), F.sum("sums.hits").alias("hits")).where("lines > 0")
             .withColumn("share", F.col("hits") / F.col("lines")))
 
     def own(column: str) -> Column:
