@@ -8,39 +8,51 @@ count does not depend on partitioning.
 The work unit is a slice: the plan turns each run into one row per slice,
 spreads the slices over the cluster by a hash repartition with an explicit
 partition count (so adaptive execution does not coalesce the
-tiny slice table into one task), and only then expands each slice into its
-trials.  Hits are counted per task and combined per run.
+tiny slice table into one task), and only then draws the trials of each slice,
+thousands at a time.  Only the hits of a slice leave its task.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wordmill.functions.draws import uniform
+from wordmill.functions.draws import DRAW_SCALE
 from wordmill.functions.estimates import proportion
+from wordmill.functions.md5_draws import decimals, draw_numbers
 
 TRIALS_PER_SLICE = 100_000
 
 
+def count_hits(seed: int, start: int, stop: int) -> int:
+    """How many of the trials from ``start`` up to ``stop`` lie in the circle."""
+    hits = 0
+    for trials in decimals(start, stop):
+        x, y = (2.0 * (draw_numbers(f"{seed}:{name}:".encode(), trials) / DRAW_SCALE) - 1.0 for name in "xy")
+        hits += int((x * x + y * y <= 1.0).sum())
+    return hits
+
+
 def slice_hits(runs: DataFrame, parallelism: int, run_col: str = "run_id",
                slices_col: str = "slices_used", seed_col: str = "seed_used") -> DataFrame:
     """``(run_id, slice, hits)``: hits of each slice of each run."""
     slices = F.col(slices_col)
     with_slices = runs.select(
-        run_col, seed_col,
+        run_col, F.col(seed_col).cast("long").alias("_seed"),
         F.explode(F.when(slices > 0, F.sequence(F.lit(0), slices - 1))
                   .otherwise(F.array().cast("array<int>"))).alias("slice"))
     spread = with_slices.repartition(max(int(parallelism), 1), run_col, "slice")
-    start = F.col("slice").cast("long") * F.lit(TRIALS_PER_SLICE)
-    trials = spread.select(
-        run_col, seed_col, "slice",
-        F.explode(F.sequence(start, start + F.lit(TRIALS_PER_SLICE - 1))).alias("_i"))
-    seed = F.col(seed_col)
-    x = F.lit(2.0) * uniform(F.col("_i"), "x", seed) - F.lit(1.0)
-    y = F.lit(2.0) * uniform(F.col("_i"), "y", seed) - F.lit(1.0)
-    return (trials.select(run_col, "slice", (x * x + y * y <= F.lit(1.0)).alias("_hit"))
-            .groupBy(run_col, "slice").agg(F.count(F.when(F.col("_hit"), F.lit(1))).alias("hits")))
+    size = TRIALS_PER_SLICE
+
+    @F.pandas_udf("long")
+    def hits(slices: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+        for seeds, numbers in slices:
+            yield pd.Series([count_hits(seed, n * size, (n + 1) * size) for seed, n in zip(seeds.tolist(), numbers.tolist())], dtype="int64")
+
+    return spread.select(run_col, "slice", hits("_seed", "slice").alias("hits"))
 
 
 def pi_trials(runs: DataFrame, parallelism: int, run_col: str = "run_id",
