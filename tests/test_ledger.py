@@ -26,3 +26,5 @@ def test_counts_do_not_depend_on_files(spark):
     query = jobs.start_word_count(feed_stream(spark, f"{base}/in", files_per_trigger=1), f"{base}/out", f"{base}/state")
     jobs.run_until_caught_up(query)
     assert {r["word"]: r["n"] for r in jobs.read_word_count(spark, f"{base}/out").collect()} == {"new": 1, "b": 2, "c": 1, "d": 1}
+    # A message costs nothing once its epoch is over.
+    assert all(not progress["stateOperators"] for progress in query.recentProgress)

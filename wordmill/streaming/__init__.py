@@ -5,7 +5,7 @@ trigger reads the next file(s).  A file holds whole arrival batches, so a
 micro-batch covers one or more consecutive ``batch_id`` values and later
 micro-batches never hold earlier arrivals.
 
-State lives in Spark's checkpointed state store, and every sink is
-idempotent per epoch, so a job stopped at any point and restarted from its
+What has been seen so far lives in the tables that each epoch adds to, and every
+sink is idempotent per epoch, so a job stopped at any point and restarted from its
 checkpoint neither loses nor repeats rows.
 """

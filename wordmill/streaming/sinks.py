@@ -1,23 +1,20 @@
 """Idempotent sinks for streaming results.
 
-``changelog`` stores the rows an update-mode query emits in each epoch
-under ``<path>/epoch=<id>``.  An epoch replayed after a failure finds the
+``summaries`` stores what each epoch adds to a table under ``<path>/epoch=<id>``.  An
+epoch replayed after a failure finds the
 ``_SUCCESS`` marker of its completed earlier write and leaves it alone (a
 micro-batch is deterministic, so the rows are the same); a write that never
-completed is replaced by this job's new attempt.  The current table is the
-newest row per key (``read_changelog``).
+completed is replaced by this job's new attempt.  Readers put the epochs together
+with ``read_epochs`` and an aggregation.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from wordmill.operators.dedup import first_rows
-
 
 def epoch_path(path: str, epoch_id: int) -> str:
     return f"{path.rstrip('/')}/epoch={epoch_id}"
@@ -40,22 +37,13 @@ def write_epoch(frame: DataFrame, path: str, epoch_id: int) -> str:
     return target
 
 
-def changelog(path: str) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function that writes each epoch's rows."""
+def summaries(summary: Callable[[DataFrame], DataFrame], path: str) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that writes a ``summary`` of each epoch's rows."""
     def write(batch: DataFrame, epoch_id: int) -> None:
-        write_epoch(batch, path, epoch_id)
+        write_epoch(summary(batch), path, epoch_id)
     return write
 
 
-def read_changelog(spark: SparkSession, path: str, key: Sequence[str], schema: str | None = None) -> DataFrame:
-    """The current table of a changelog: per key, the row of the latest epoch."""
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(f"{schema}, epoch BIGINT")
-    log = reader.parquet(path)
-    return first_rows(log, key, [F.col("epoch").desc()]).drop("epoch")
-
-
 def read_epochs(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     """All rows of all epochs, with their ``epoch``."""
     reader = spark.read

@@ -23,7 +23,7 @@ from wordmill.functions.tokens import is_blank, tokens
 from wordmill.operators import feed as FD
 from wordmill.plans.feed import TEN_MINUTES
 from wordmill.streaming.jobs import AVAILABLE_NOW, start_message_ledger, start_query
-from wordmill.streaming.sinks import changelog, epoch_path, is_complete, read_changelog, read_epochs, write_epoch
+from wordmill.streaming.sinks import epoch_path, is_complete, read_epochs, summaries, write_epoch
 
 DAY = 86_400_000_000
 
@@ -68,6 +68,12 @@ LINES = Windowed({"source": "STRING", "is_blank": "BOOLEAN"},
                  lambda: {"messages": F.sum("n"), "blank": F.sum(F.when(F.col("is_blank"), F.col("n")).otherwise(0))})
 
 
+def read_batches(spark: SparkSession, out: str) -> DataFrame:
+    """The latest event and the first arrival of each arrival batch so far."""
+    return read_epochs(spark, f"{out}/batches", BATCHES).groupBy("batch_id").agg(
+        F.max("max_event").alias("max_event"), F.min("first_arrival").alias("first_arrival"))
+
+
 def timestamp(micros: int) -> Column:
     return F.timestamp_micros(F.lit(micros))
 
@@ -86,14 +92,14 @@ def emit_closed(spark: SparkSession, out: str, what: Windowed, epoch: int) -> No
         seen, day = max(seen, arrived or 0), 0
         now = closed
         if known:
-            batches = read_changelog(spark, f"{out}/batches", ["batch_id"], BATCHES)
+            batches = read_batches(spark, out)
             day = min(seen, batches.agg(F.max("first_arrival")).first()[0] or 0) // DAY * DAY
             latest = batches.where(F.col("first_arrival") < day).agg(F.max("max_event")).first()[0]
             now = max(closed, (latest or 0) - FD.WATERMARK_DELAY_MICROS)
         write_epoch(spark.createDataFrame([(now, seen, day)], "closed BIGINT, seen BIGINT, day BIGINT"), marks, epoch)
     mark = spark.read.parquet(epoch_path(marks, epoch)).first()
     if mark["closed"] > closed:
-        batches = read_changelog(spark, f"{out}/batches", ["batch_id"], BATCHES)
+        batches = read_batches(spark, out)
         whole = FD.watermarks_from_maxima(batches.where(F.col("first_arrival") < mark["day"]).select("batch_id", "max_event"))
         # The bounds reach the Parquet scan, so counts of windows emitted long ago aren't read again.
         due = read_epochs(spark, f"{out}/ledger/counts", what.schema).where(
@@ -110,9 +116,10 @@ def start_windows(feed: DataFrame, out: str, checkpoint: str, what: Windowed,
                   trigger: dict | None = AVAILABLE_NOW) -> list[StreamingQuery]:
     """Two queries on one feed: the latest event of each arrival batch, over all its rows,
     and the counts of new messages, followed by the windows that have closed."""
-    stats = feed.groupBy("batch_id").agg(F.max(F.unix_micros("event_time")).alias("max_event"),
-                                         F.min(F.unix_micros("arrival_time")).alias("first_arrival"))
-    return [start_query(stats, f"{checkpoint}/batches", "update", trigger, foreach=changelog(f"{out}/batches")),
+    def stats(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("batch_id").agg(F.max(F.unix_micros("event_time")).alias("max_event"),
+                                            F.min(F.unix_micros("arrival_time")).alias("first_arrival"))
+    return [start_query(feed, f"{checkpoint}/batches", "append", trigger, foreach=summaries(stats, f"{out}/batches")),
             start_message_ledger(feed, f"{out}/ledger", f"{checkpoint}/ledger",
                                  {"counts": lambda m: what.counts(m).sortWithinPartitions("window_start")}, trigger,
                                  after=lambda spark, epoch: emit_closed(spark, out, what, epoch))]
@@ -125,7 +132,7 @@ def read_emitted(spark: SparkSession, out: str) -> DataFrame:
 
 def read_windows(spark: SparkSession, out: str, what: Windowed) -> DataFrame:
     """The emitted windows, and the counts so far of those still open."""
-    batches = read_changelog(spark, f"{out}/batches", ["batch_id"], BATCHES)
+    batches = read_batches(spark, out)
     closed = read_epochs(spark, f"{out}/watermarks", "closed BIGINT, seen BIGINT, day BIGINT").agg(F.max("closed")).first()[0] or 0
     counts = read_epochs(spark, f"{out}/ledger/counts", what.schema).where(F.col("window_start") > timestamp(closed - TEN_MINUTES))
     watermarks = FD.watermarks_from_maxima(batches.select("batch_id", "max_event"))
