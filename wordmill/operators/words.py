@@ -13,6 +13,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordmill.functions.tokens import TOKEN_PATTERN, casefold_words, tokens
+from wordmill.sources.tables import written
+
+# So many words are sent to every task with their counts.
+COMMON_WORDS = 200_000
 
 
 def _words(text: str | Column, pattern: str | None, words: Column | None) -> Column:
@@ -93,17 +97,41 @@ def word_length_profile(df: DataFrame, text_col: str = "text",
             .agg(F.sum("n").alias("tokens"), F.count(F.lit(1)).alias("distinct_words")))
 
 
+def by_document(texts: DataFrame, doc_col: str) -> DataFrame:
+    """``texts`` with the rows of a document in one task, before they are cut into words.
+
+    The number of tasks is given, as Spark would else choose few, by the size of the texts.
+    """
+    return texts.repartition(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), doc_col)
+
+
+def common_from(spread: DataFrame, most: int = COMMON_WORDS) -> int:
+    """The smallest power of two that at most ``most`` words reach with their ``df``."""
+    sizes = {row["size"]: row["count"] for row in spread.groupBy(F.length(F.bin("df")).alias("size")).count().collect()}
+    size, words = max(sizes, default=0) + 1, 0
+    while size > 1 and words + sizes.get(size - 1, 0) <= most:
+        size -= 1
+        words += sizes.get(size, 0)
+    return 2 ** (size - 1)
+
+
 def keywords(df: DataFrame, doc_col: str, text_col: str = "text", k: int = 10) -> DataFrame:
     """``(doc_col, rank, word, tf, df, score)``: the ``k`` lower-cased letter words of
     each document with the highest TF-IDF, ``tf * ln(documents / df)``.
 
     Documents without words count nowhere.  Ties go to the word that is smaller in
     binary order.
+
+    Texts move once, to bring the rows of a document together.  The document counts of
+    common words go to every task, so that only rare words are sent to theirs.
     """
-    terms = word_count(df, words=casefold_words(F.col(text_col)), by=[doc_col])
-    spread = terms.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
+    texts = by_document(df.select(doc_col, F.col(text_col).alias("_text")), doc_col)
+    terms = word_count(texts, words=casefold_words(F.col("_text")), by=[doc_col])
+    spread = written(terms.groupBy("word").agg(F.count(F.lit(1)).alias("df")), "document-counts")
     documents = terms.agg(F.count_distinct(F.struct(doc_col))).scalar()
-    scored = terms.join(spread, "word").withColumn("documents", documents).withColumn(
+    looked_up = terms.join(F.broadcast(spread.where(F.col("df") >= common_from(spread))), "word", "left")
+    rare = looked_up.where("df IS NULL").drop("df").join(spread, "word")
+    scored = looked_up.where("df IS NOT NULL").unionByName(rare).withColumn("documents", documents).withColumn(
         "score", F.round(F.col("n") * F.log(F.col("documents") / F.col("df")), 6))
     order = Window.partitionBy(doc_col).orderBy(F.desc("score"), "word")
     ranked = scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
