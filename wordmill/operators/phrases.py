@@ -8,20 +8,30 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wordmill.functions.tokens import casefold_words
+from wordmill.operators.words import by_document
 from wordmill.sources.tables import written
 
 INDEX_SCHEMA = "word STRING, doc_id BIGINT, positions ARRAY<INT>"
 
 
+def word_lists(documents: DataFrame, doc_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``word, doc_id, positions`` of lower-cased letter words, counted from 0.
+
+    Whole texts move, not a row for every word, as a document's lists are made in one place.
+    """
+    texts = by_document(documents.select(F.col(doc_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")), "doc_id")
+    placed = texts.select("doc_id", F.posexplode(casefold_words(F.col("text"))).alias("pos", "word"))
+    return placed.groupBy("word", "doc_id").agg(F.sort_array(F.collect_list("pos")).alias("positions"))
+
+
 def write_word_index(documents: DataFrame, path: str, doc_col: str = "doc_id", text_col: str = "text") -> None:
-    """Write ``word, doc_id, positions`` to the new folder ``path``.
+    """Write the ``word_lists`` of ``documents`` to the new folder ``path``.
 
     Rows are in order of word and document over all files, so a look-up reads only the
     row groups that can hold its words, and the list of a very common word is spread over
-    many files.  Words are lower-cased letter words, counted from 0.
+    many files.
     """
-    placed = documents.select(F.col(doc_col).cast("long").alias("doc_id"), F.posexplode(casefold_words(F.col(text_col))).alias("pos", "word"))
-    lists = placed.groupBy("word", "doc_id").agg(F.sort_array(F.collect_list("pos")).alias("positions"))
+    lists = word_lists(documents, doc_col, text_col)
     # Written once before it is put in order, as finding the ranges takes a pass of its own.
     written(lists, "postings").repartitionByRange("word", "doc_id").sortWithinPartitions("word", "doc_id").write.parquet(path)
 
