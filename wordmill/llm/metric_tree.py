@@ -21,7 +21,7 @@ from wordmill.llm.components import materialise
 
 PAGE_VECTORS = 8192
 LEAF_VECTORS = 64
-QUERIES_PER_BLOCK = 512
+QUERIES_PER_BLOCK = 2048
 
 # The tree's top level is chosen from at most so many vectors; all vectors are indexed.
 ROUTING_OBJECTS = 256
@@ -44,12 +44,11 @@ def as_matrix(vectors: pd.Series, width: int) -> np.ndarray:
     return matrix
 
 
-def products(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
-    """Exact inner products; floats are used as long as they are exact."""
+def for_products(queries: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Both as floats, which are multiplied faster, if all inner products are exact then."""
     largest = float(np.abs(queries).max(initial=0)) * float(np.abs(vectors).max(initial=0)) * queries.shape[1]
-    if largest < 2 ** 53:
-        return (queries.astype(np.float64) @ vectors.T.astype(np.float64)).astype(np.int64)
-    return queries @ vectors.T
+    kind = np.float64 if largest < 2 ** 53 else np.int64
+    return queries.astype(kind), vectors.astype(kind)
 
 
 def distances(vectors: np.ndarray, centre: np.ndarray) -> np.ndarray:
@@ -78,8 +77,9 @@ def search_page(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vec
                 radii: np.ndarray, parents: np.ndarray, k: int) -> pd.DataFrame:
     """The ``k`` best vectors of a page for each query, ties to smaller ids."""
     lengths = np.sqrt((queries.astype(np.float64) ** 2).sum(axis=1))
+    queries, vectors = for_products(queries, vectors)
     # Half a unit more than any rounding error: products are whole numbers.
-    bounds = products(queries, centre[None, :]) + lengths[:, None] * (parents + radii)[None, :] * (1 + 1e-12) + 0.5
+    bounds = (queries @ centre.astype(queries.dtype))[:, None] + lengths[:, None] * (parents + radii)[None, :] * (1 + 1e-12) + 0.5
     lowest = np.iinfo(np.int64).min
     best = np.full((len(queries), k), lowest)
     best_ids = np.full((len(queries), k), np.iinfo(np.int64).max)
@@ -87,11 +87,13 @@ def search_page(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vec
         rows = slice(leaf * LEAF_VECTORS, (leaf + 1) * LEAF_VECTORS)
         open_ = np.flatnonzero(bounds[:, leaf] >= best[:, -1])
         if len(open_):
-            own = products(queries[open_], vectors[rows][:1])[:, 0] + lengths[open_] * radii[leaf] * (1 + 1e-12) + 0.5
+            own = queries[open_] @ vectors[rows][0] + lengths[open_] * radii[leaf] * (1 + 1e-12) + 0.5
             open_ = open_[own >= best[open_, -1]]
         if not len(open_):
             continue
-        scores = products(queries[open_], vectors[rows])
+        scores = queries[open_] @ vectors[rows].T
+        better = (scores >= best[open_, -1:]).any(axis=1)
+        open_, scores = open_[better], scores[better].astype(np.int64)
         scores[query_ids[open_][:, None] == ids[rows][None, :]] = lowest
         scores = np.hstack((best[open_], scores))
         candidates = np.hstack((best_ids[open_], np.broadcast_to(ids[rows], (len(open_), len(ids[rows])))))
@@ -168,7 +170,9 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 5, key: str = "v
                 yield search_page(np.frombuffer(row.query_ids, np.int64), q, np.frombuffer(row.ids, np.int64), v, centre[0],
                                   np.frombuffer(row.radii), np.frombuffer(row.parents), k)
 
-    found = index.join(sent, "page").mapInPandas(search, "query_id long, vec_id long, score long")
+    # The queries are there once per page, which the planner doesn't foresee: it would
+    # collect them to broadcast them.
+    found = index.join(sent.hint("merge"), "page").mapInPandas(search, "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("query_id", "rank", F.col("vec_id").alias(key), "score"))
