@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordmill.llm import contamination, language, mixing, secrets, simhash
-from wordmill.llm.components import materialise
+from wordmill.llm.components import materialise, sent_to_all
 from wordmill.sources.tables import read_table
 
 
@@ -21,6 +21,16 @@ def packed(docs: DataFrame) -> DataFrame:
     return docs.select(F.struct(*docs.columns).alias("doc"), "doc_id", "text", "lang", "source")
 
 
+def text_apart(docs: DataFrame) -> DataFrame:
+    """Like ``packed``, for steps that write their rows: no text is in them twice."""
+    return docs.select(F.struct(*(c for c in docs.columns if c != "text")).alias("doc"), "doc_id", "text")
+
+
+def text_in_place(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """The ``columns`` that ``text_apart`` has taken apart."""
+    return rows.select(*(F.col("text") if c == "text" else F.col("doc")[c].alias(c) for c in columns))
+
+
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents whose language can't be told, and correct ``lang``."""
     model = language.learn_languages(docs.select("doc_id", "text", "lang"))
@@ -30,14 +40,14 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest id of each near-duplicate group."""
-    return simhash.keep_first(packed(docs)).select("doc.*")
+    return text_in_place(simhash.keep_first(text_apart(docs)), docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold a passage of a benchmark item."""
-    rows = materialise(packed(docs).select("doc", "text", F.monotonically_increasing_id().alias("row")), "rows")
+    rows = materialise(text_apart(docs).select("doc", "text", F.monotonically_increasing_id().alias("row")), "rows")
     found = contamination.contamination(rows, read_table(spark, folder, "benchmark"), key="row")
-    return rows.join(found.where("contaminated").select("row"), "row", "left_anti").select("doc.*")
+    return text_in_place(rows.join(sent_to_all(found.where("contaminated").select("row")), "row", "left_anti"), docs.columns)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

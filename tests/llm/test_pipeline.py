@@ -72,3 +72,11 @@ def test_the_sample_has_the_target_shares(spark):
     kept = mixing.mix(frame, {d: F.col(d) for d in targets}, tables).where("kept").toPandas()
     for dimension, shares in targets.items():
         assert kept[dimension].value_counts(normalize=True).to_dict() == pytest.approx(shares, abs=0.03)
+
+
+def test_texts_are_written_once(spark):
+    docs = spark.createDataFrame([(1, "a b", "en")], "doc_id long, text string, lang string")
+    rows = corpus_pipeline.text_apart(docs)
+    assert "text" not in rows.schema["doc"].dataType.names
+    back = corpus_pipeline.text_in_place(rows, docs.columns)
+    assert back.columns == docs.columns and back.collect() == docs.collect()

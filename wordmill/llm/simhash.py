@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordmill.llm.components import connected_components, materialise
+from wordmill.llm.components import connected_components, materialise, sent_to_all
 
 SHINGLE_WORDS = 4
 MAX_BITS = 4
@@ -156,5 +156,5 @@ def keep_first(documents: DataFrame, key: str = "doc_id", **options) -> DataFram
     """
     place = F.struct(F.col(key).isNull().alias("keyless"), F.col(key).alias("key"), F.monotonically_increasing_id().alias("row"))
     rows = materialise(documents.withColumn("_place", place), "rows")
-    first = near_duplicates(rows, "_place", **options).where("_place.row = component_id.row").select(F.col("_place.row").alias("_row"))
-    return rows.join(first, F.col("_place.row") == F.col("_row"), "left_semi").drop("_place")
+    later = near_duplicates(rows, "_place", **options).where("_place.row != component_id.row").select(F.col("_place.row").alias("_row"))
+    return rows.join(sent_to_all(later), F.col("_place.row") == F.col("_row"), "left_anti").drop("_place")
