@@ -8,7 +8,9 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from wordmill import session
 from wordmill.llm import jobs, token_files
 
 # A tokenizer made for these tests: words of the letters a to f, in lower case, with merges.
@@ -52,7 +54,7 @@ def expected(rows, tokenizer):
 @pytest.mark.parametrize("by_word", [True, False])
 def test_files_hold_all_documents_in_order(spark, monkeypatch, by_word):
     from tokenizers import Tokenizer
-    for name, value in (("SEGMENT_IDS", 50), ("SEGMENTS_PER_FILE", 2), ("LOT_BYTES", 100), ("KNOWN_WORDS", 5)):
+    for name, value in (("SEGMENT_IDS", 50), ("SEGMENTS_PER_FILE", 2), ("LOT_BYTES", 100), ("KNOWN_WORDS", 5), ("WORDS_AT_ONCE", 3)):
         monkeypatch.setattr(token_files, name, value)
     texts = ["abcd ab\tCD\n", None, "", " \x0b ", "f" * 3000 + " é", "same text", "a b c d e f " * 40]
     rows = [(2 ** 60 + i * 7 % 40, texts[i % 7]) for i in range(40)] + [(-5, "ab"), (None, "cd a"), (None, "cd a")] + [(3, "abc")] * 60
@@ -63,6 +65,18 @@ def test_files_hold_all_documents_in_order(spark, monkeypatch, by_word):
     assert sorted(map(tuple, found.collect()), key=lambda r: r[1]) == expected(rows, Tokenizer.from_str(TOKENIZER))
 
 
+@pytest.mark.parametrize("by_word", [True, False])
+def test_tasks_hold_few_texts_at_once(spark, monkeypatch, by_word):
+    def checked(texts, lots=token_files.lots):
+        if len(texts) > 50:
+            raise ValueError(f"{len(texts)} texts in one batch")
+        return lots(texts)
+    monkeypatch.setattr(token_files, "lots", checked)
+    monkeypatch.setattr(session, "BATCH_BYTES", 20_000)
+    documents = spark.range(2000).select(F.col("id").alias("doc_id"), F.lit("abcd " * 200).alias("text")).coalesce(1)
+    assert token_files.token_files(documents, TOKENIZER, 1, by_word=by_word).where("n_tokens = 201").count() == 2000
+
+
 def test_no_documents(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert token_files.token_files(none, TOKENIZER, 1).collect() == []

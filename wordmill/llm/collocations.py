@@ -12,16 +12,16 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from contextlib import contextmanager
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordmill.llm.components import materialise
 from wordmill.llm.wordarrays import Words, lots
 from wordmill.llm.wordhash import mix
+from wordmill.session import small_batches
 
 MAX_WORDS = 4
 MIN_COUNT = 30
@@ -42,26 +42,11 @@ BUFFERED = 1 << 20
 PARTS_PER_TASK = 4
 TASK_BYTES = 8 << 20
 
-# Texts and hashes reach Python in batches of about so many bytes, or one longer row.
-BATCH_BYTES = 4 << 20
-
 # What has passed is marked in a table of bits that goes to every task: 16 bits for each
 # phrase, within these bounds (128 kB to 128 MB).  Two phrases on one bit cost time only.
 LEAST_BITS, MOST_BITS = 20, 30
 
 
-@contextmanager
-def small_batches(spark: SparkSession) -> Iterator[None]:
-    """Jobs started inside hold ``BATCH_BYTES`` per task in the JVM and in Python, not the session's limit."""
-    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, str(BATCH_BYTES))
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, before)
-
-
 def phrase_hashes(words: Words, languages: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For 1, 2, ... words: the phrases' hashes, and the places of their first words.
 

@@ -33,7 +33,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wordmill.session import fresh_folder
+from wordmill.session import fresh_folder, small_batches
 
 BLOCK_IDS = 1024
 PACKED_SHARE = 0.95
@@ -43,8 +43,11 @@ SEGMENT_IDS = 1 << 20
 SEGMENTS_PER_FILE = 16
 
 # Texts are encoded in lots of about so many bytes, and so many words are remembered with their ids.
-LOT_BYTES = 1 << 21
-KNOWN_WORDS = 600_000
+LOT_BYTES = 1 << 20
+KNOWN_WORDS = 400_000
+
+# New words are encoded so many at a time, as the tokenizer describes each token at length.
+WORDS_AT_ONCE = 10_000
 
 MARK = b"PFR1"
 HEAD = "<4s4IQ"
@@ -178,14 +181,16 @@ class Encoder:
         self.lengths, self.flat = np.ones(1, dtype=np.int64), np.array([end_id], dtype=np.uint32)
 
     def learn(self, words: set[bytes]) -> None:
-        """Encode new words in one go; each token tells which word it is of."""
+        """Encode new words together; each token tells which word it is of."""
         new = list(words - self.numbers.keys())
-        if new:
-            found = self.tokenizer.encode([w.decode() for w in new], is_pretokenized=True, add_special_tokens=False)
-            at = np.fromiter(found.word_ids, dtype=np.int64, count=len(found))
-            self.numbers.update(zip(new, range(len(self.numbers), len(self.numbers) + len(new))))
-            self.lengths = np.concatenate((self.lengths, np.bincount(at, minlength=len(new))))
-            self.flat = np.concatenate((self.flat, np.array(found.ids, dtype=np.uint32)))
+        lengths, flat = [self.lengths], [self.flat]
+        for start in range(0, len(new), WORDS_AT_ONCE):
+            own = new[start:start + WORDS_AT_ONCE]
+            found = self.tokenizer.encode([w.decode() for w in own], is_pretokenized=True, add_special_tokens=False)
+            lengths.append(np.bincount(np.fromiter(found.word_ids, dtype=np.int64, count=len(found)), minlength=len(own)))
+            flat.append(np.array(found.ids, dtype=np.uint32))
+        self.numbers.update(zip(new, range(len(self.numbers), len(self.numbers) + len(new))))
+        self.lengths, self.flat = np.concatenate(lengths), np.concatenate(flat)
 
     def forget(self) -> None:
         """Keep the first ``KNOWN_WORDS`` words, among them nearly all common ones."""
@@ -272,8 +277,9 @@ def write_token_files(documents: DataFrame, tokenizer: str, end_id: int, path: s
         encode, "part int, key long, keyless boolean, row long, ids binary")
     ordered = encoded.repartition(parts, "part").sortWithinPartitions("part", "key", "row")
     # The text writer puts a line feed after each value and leaves its bytes as they are.
-    (ordered.mapInPandas(pack, "segment binary").select(F.col("segment").cast("string"))
-     .write.option("maxRecordsPerFile", SEGMENTS_PER_FILE).text(path))
+    packed = ordered.mapInPandas(pack, "segment binary").select(F.col("segment").cast("string"))
+    with small_batches(spark):
+        packed.write.option("maxRecordsPerFile", SEGMENTS_PER_FILE).text(path)
 
 
 def read_token_files(spark: SparkSession, path: str, key: str = "doc_id") -> DataFrame:
