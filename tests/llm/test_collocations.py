@@ -66,6 +66,20 @@ def test_summaries_keep_what_is_frequent():
     assert 0 < summary.missing < 100
 
 
+def test_four_bytes_are_sent_for_a_phrase(spark, monkeypatch):
+    sent = []
+
+    def noted(frame, label, materialise=collocations.materialise):
+        written = materialise(frame, label)
+        if label == "phrase-counts":
+            sent.append(written.selectExpr("sum(length(hashes))").first()[0])
+        return written
+    monkeypatch.setattr(collocations, "materialise", noted)
+    documents = spark.createDataFrame([(" ".join(f"w{i}" for i in range(1000)), "en")], "text string, lang string").coalesce(1)
+    collocations.frequent(documents, (1,), 1, {})
+    assert sent == [4000]
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
 def test_document_phrases(spark, data_dir, scale):
     folder = f"{data_dir}/{scale}"

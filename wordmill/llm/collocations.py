@@ -40,7 +40,7 @@ BUFFERED = 1 << 20
 # Phrases are dealt to so many hash partitions for each of Spark's, and a task takes as many
 # of them as hold about so many bytes of hashes.
 PARTS_PER_TASK = 4
-TASK_BYTES = 8 << 20
+TASK_BYTES = 4 << 20
 
 # What has passed is marked in a table of bits that goes to every task: 16 bits for each
 # phrase, within these bounds (128 kB to 128 MB).  Two phrases on one bit cost time only.
@@ -127,6 +127,8 @@ def frequent(documents: DataFrame, lengths: tuple[int, ...], min_count: int, all
     """Bits of the phrases of ``lengths`` words that may occur ``min_count`` times.
 
     Only phrases are looked at whose parts are marked in ``allowed``, by their length.
+    Inside a hash partition, the lower 32 bits tell phrases apart, and ``bit_table`` needs no
+    others.  The few that share them count together, so that no frequent one is lost.
     """
     spark = documents.sparkSession
     parts = PARTS_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -137,7 +139,7 @@ def frequent(documents: DataFrame, lengths: tuple[int, ...], min_count: int, all
         part = (hashes >> np.uint64(32)) % np.uint64(parts)
         order = np.argsort(part, kind="stable")
         edges = np.searchsorted(part[order], np.arange(parts + 1, dtype=np.uint64))
-        rows = [(p, int(counts[order[a:b]].sum()), hashes[order[a:b]].tobytes(), counts[order[a:b]].astype(np.int32).tobytes())
+        rows = [(p, int(counts[order[a:b]].sum()), hashes[order[a:b]].astype(np.uint32).tobytes(), counts[order[a:b]].astype(np.int32).tobytes())
                 for p, (a, b) in enumerate(zip(edges[:-1], edges[1:])) if b > a]
         return pd.DataFrame(rows, columns=["part", "mass", "hashes", "counts"])
 
@@ -166,7 +168,7 @@ def frequent(documents: DataFrame, lengths: tuple[int, ...], min_count: int, all
                 if row.part != part:
                     yield pd.DataFrame({"hash": summary.frequent(min_count).view(np.int64)})
                     part, summary = row.part, Summary(SPARE * (masses[row.part] // min_count + 1))
-                summary.merge(np.frombuffer(row.hashes, np.uint64), np.frombuffer(row.counts, np.int32))
+                summary.merge(np.frombuffer(row.hashes, np.uint32), np.frombuffer(row.counts, np.int32))
         yield pd.DataFrame({"hash": summary.frequent(min_count).view(np.int64)})
 
     ordered = counts.select("part", "hashes", "counts").repartition(tasks, "part").sortWithinPartitions("part")
